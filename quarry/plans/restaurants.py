@@ -326,6 +326,17 @@ def quarantine_rows(restaurants: DataFrame) -> DataFrame:
     return restaurants.withColumn("status", coordinate_status("latitude", "longitude")).where(F.col("status") != "ok")
 
 
+def restaurant_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Input rows whose coordinate text is not usable, with their status, kept aside for review."""
+    return quarantine_rows(read_restaurants(spark, base_dir)).select("restaurant_id", "name", "latitude", "longitude", "status")
+
+
+RESTAURANT_QUARANTINE_SQL = f"""
+WITH {RESTAURANT_STATUS_CTE}
+SELECT restaurant_id, name, latitude, longitude, status FROM st WHERE status <> 'ok'
+"""
+
+
 def run_restaurant_weather_etl(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Run the enrichment job into ``out_dir`` and return the stored result.
 

@@ -312,13 +312,19 @@ def enrich_restaurants(restaurants: DataFrame, replies: DataFrame, weather: Data
     return located.join(F.broadcast(cells), "geohash", "left").select(*ETL_COLUMNS)
 
 
-def write_partitioned_by_cell(df: DataFrame, out_dir: str) -> None:
+# Writers per geohash folder: a busy cell is spread over this many tasks (and files).
+WRITERS_PER_CELL = 4
+
+
+def write_partitioned_by_cell(df: DataFrame, out_dir: str, writers_per_cell: int = WRITERS_PER_CELL) -> None:
     """Overwrite ``out_dir`` with one folder per geohash.
 
-    Range partitioning on (geohash, restaurant_id) keeps each cell in few files yet
-    splits a busy cell over several writers.
+    Rows are hash-partitioned on (geohash, salt) with the salt taken from the restaurant id,
+    so each cell lands in at most ``writers_per_cell`` files and a busy cell is written by
+    several tasks; unlike range partitioning this needs no sampling pass over the input.
     """
-    df.repartitionByRange("geohash", "restaurant_id").write.mode("overwrite").partitionBy("geohash").parquet(out_dir)
+    salt = F.pmod(F.xxhash64("restaurant_id"), F.lit(writers_per_cell))
+    df.repartition("geohash", salt).write.mode("overwrite").partitionBy("geohash").parquet(out_dir)
 
 
 def quarantine_rows(restaurants: DataFrame) -> DataFrame:

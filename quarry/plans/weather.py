@@ -87,15 +87,16 @@ def readings_clean(weather: DataFrame) -> DataFrame:
     )
 
 
-def write_readings_clean(weather: DataFrame, out_dir: str) -> None:
+def write_readings_clean(weather: DataFrame, out_dir: str, writers_per_day: int = 4) -> None:
     """Write distinct readings partitioned by observation day, replacing earlier output.
 
-    Rows are range-partitioned on (day, station) so a busy day is split over several
-    writers while each writer still produces few files per day folder.
+    Rows are hash-partitioned on (day, salt from the station id) so a busy day is split over
+    a few writers while each day folder still gets few files, without a sampling pass.
     """
     clean = readings_clean(weather).withColumn("obs_day", F.to_date("observed_at"))
+    salt = F.pmod(F.xxhash64("station_id"), F.lit(writers_per_day))
     (
-        clean.repartitionByRange("obs_day", "station_id")
+        clean.repartition("obs_day", salt)
         .write.mode("overwrite")
         .partitionBy("obs_day")
         .parquet(out_dir)

@@ -96,7 +96,7 @@ def ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:
 
 
 def format_percent(c: Column, digits: int = 2) -> Column:
-    """A share as percent text with half-even rounding, e.g. 0.1234 -> '12.34%', 0.00125 -> '0.12%'."""
+    """A share as percent text with half-even rounding, e.g. 0.1234 -> '12.34%'."""
     return F.concat(F.bround(c * 100, digits).cast("string"), F.lit("%"))
 
 

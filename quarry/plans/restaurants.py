@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -312,19 +313,35 @@ def enrich_restaurants(restaurants: DataFrame, replies: DataFrame, weather: Data
     return located.join(F.broadcast(cells), "geohash", "left").select(*ETL_COLUMNS)
 
 
-# Writers per geohash folder: a busy cell is spread over this many tasks (and files).
-WRITERS_PER_CELL = 4
+# Rows one writer task puts into a geohash folder before the folder is split over more writers.
+ROWS_PER_WRITER = 1_000_000
 
 
-def write_partitioned_by_cell(df: DataFrame, out_dir: str, writers_per_cell: int = WRITERS_PER_CELL) -> None:
-    """Overwrite ``out_dir`` with one folder per geohash.
+def write_partitioned_by_cell(df: DataFrame, out_dir: str, rows_per_writer: int = ROWS_PER_WRITER) -> None:
+    """Overwrite ``out_dir`` with one folder per geohash, one file per folder unless the cell is hot.
 
-    Rows are hash-partitioned on (geohash, salt) with the salt taken from the restaurant id,
-    so each cell lands in at most ``writers_per_cell`` files and a busy cell is written by
-    several tasks; unlike range partitioning this needs no sampling pass over the input.
+    Rows per cell are counted on the persisted result (one row per cell, a table bounded
+    by the number of cells at this precision, broadcast back). A cell with more than
+    ``rows_per_writer`` rows is spread over several writers by a salt from the restaurant
+    id; every other cell goes to exactly one writer, so small cells never become many files.
     """
-    salt = F.pmod(F.xxhash64("restaurant_id"), F.lit(writers_per_cell))
-    df.repartition("geohash", salt).write.mode("overwrite").partitionBy("geohash").parquet(out_dir)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = cached.groupBy("geohash").agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(rows_per_writer)).cast("long").alias("_writers")
+        )
+        salted = cached.join(F.broadcast(sizes), cached["geohash"].eqNullSafe(sizes["geohash"]), "left").select(
+            cached["*"], F.pmod(F.xxhash64(cached["restaurant_id"]), F.coalesce(sizes["_writers"], F.lit(1))).alias("_salt")
+        )
+        (
+            salted.repartition("geohash", "_salt")
+            .drop("_salt")
+            .write.mode("overwrite")
+            .partitionBy("geohash")
+            .parquet(out_dir)
+        )
+    finally:
+        cached.unpersist()
 
 
 def quarantine_rows(restaurants: DataFrame) -> DataFrame:

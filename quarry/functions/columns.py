@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,3 +173,61 @@ def top_k_groups(df: DataFrame, key: str, value: str, k: int, agg: str = "max",
     g = df.groupBy(col(key)).agg(a)
     order = F.col(value).asc() if ascending else F.col(value).desc()
     return g.orderBy(order, F.col(key).asc()).limit(k)
+
+
+def value_counts(df: DataFrame, c: str) -> DataFrame:
+    """Count and share of each non-null value (shares divide by the non-null total)."""
+    counts = df.where(col(c).isNotNull()).groupBy(col(c)).agg(F.count(F.lit(1)).cast("long").alias("n"))
+    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
+    return counts.withColumn("share", F.col("n") / total)
+
+
+def group_size(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per key."""
+    return df.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).cast("long").alias("n"))
+
+
+def group_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sums of measures per key; null keys are dropped and an all-null sum is 0."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & col(k).isNotNull()
+    kept = df.where(present)
+    return kept.groupBy(*[col(k) for k in keys]).agg(*[F.coalesce(F.sum(col(m)), F.lit(0)).alias(m) for m in measures])
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool = True, tie: str | None = None) -> DataFrame:
+    """Sort with missing values last, optionally breaking ties by a key column."""
+    order = [col(c).asc_nulls_last() if ascending else col(c).desc_nulls_last() for c in by]
+    if tie:
+        order.append(col(tie).asc())
+    return df.orderBy(*order)
+
+
+def head_tail(df: DataFrame, key: str, n: int, tail: bool = False) -> DataFrame:
+    """First (or last) n rows by a key: a bounded top-n."""
+    return df.orderBy(col(key).desc() if tail else col(key).asc()).limit(n)
+
+
+def target_correlation(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """Pearson r of each feature with the target over pairwise-complete rows, ranked by signed value."""
+    y = col(target).cast("double")
+    aggs = [F.try_divide(F.regr_sxy(y, col(f).cast("double")), F.sqrt(F.regr_sxx(y, col(f).cast("double")) * F.regr_syy(y, col(f).cast("double")))).alias(f"r{i}") for i, f in enumerate(features)]
+    row = df.agg(*aggs).first()
+    rows = sorted(((f, row[f"r{i}"]) for i, f in enumerate(features)), key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    return df.sparkSession.createDataFrame([(f, r, i + 1) for i, (f, r) in enumerate(rows)], "feature string, r double, rank int")
+
+
+def running_total(summary: DataFrame, order: str, value: str, out: str = "cumulative") -> DataFrame:
+    """Running total of ``value`` along ``order`` on an already aggregated (small) table."""
+    w = Window.orderBy(col(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return summary.withColumn(out, F.sum(col(value)).over(w))
+
+
+def class_weight_column(label: str, weights: Mapping) -> Column:
+    """A per-row training weight from the class label (classes not listed weigh 1)."""
+    expr = None
+    for k, v in weights.items():
+        cond = col(label) == F.lit(k)
+        expr = F.when(cond, F.lit(float(v))) if expr is None else expr.when(cond, F.lit(float(v)))
+    return (expr.otherwise(F.lit(1.0)) if expr is not None else F.lit(1.0)).alias("weight")

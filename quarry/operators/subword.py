@@ -1,4 +1,4 @@
-"""Subword encoding with a caller-supplied tokenizer file, in Arrow batches.
+"""Subword encoding and first-token embeddings with caller-supplied tokenizer and encoder, in Arrow batches.
 
 The tokenizer (a ``tokenizers`` JSON file on a path every executor can read) is loaded
 once per task by an iterator pandas UDF; each batch is encoded at once, truncated and
@@ -7,8 +7,9 @@ padded to a fixed length with an attention mask.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,3 +36,35 @@ def encode_subwords(text: Column, tokenizer_path: str, max_len: int = 256, pad_i
             yield pd.DataFrame({"input_ids": [e.ids for e in enc], "attention_mask": [e.attention_mask for e in enc]})
 
     return encode(F.coalesce(text, F.lit("")))
+
+
+def embed_first_token(
+    text: Column,
+    tokenizer_path: str,
+    load_encoder: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]],
+    max_len: int = 256,
+    pad_id: int = 0,
+) -> Column:
+    """One vector per text: the first-token output of a caller-supplied encoder.
+
+    ``load_encoder`` runs once per task and returns a function from (ids, attention_mask),
+    both (n, max_len) integer arrays, to (n, max_len, dim) outputs. Texts are tokenised and
+    encoded a batch at a time.
+    """
+
+    @pandas_udf(T.ArrayType(T.FloatType()))
+    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        from tokenizers import Tokenizer
+
+        tok = Tokenizer.from_file(tokenizer_path)
+        tok.enable_truncation(max_length=max_len)
+        tok.enable_padding(length=max_len, pad_id=pad_id)
+        encoder = load_encoder()
+        for texts in batches:
+            enc = tok.encode_batch([t if isinstance(t, str) else "" for t in texts])
+            ids = np.asarray([e.ids for e in enc], dtype=np.int64).reshape(len(enc), max_len)
+            mask = np.asarray([e.attention_mask for e in enc], dtype=np.int64).reshape(len(enc), max_len)
+            out = np.asarray(encoder(ids, mask), dtype=np.float32)
+            yield pd.Series([row[0].tolist() for row in out])
+
+    return embed(F.coalesce(text, F.lit("")))

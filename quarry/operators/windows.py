@@ -36,3 +36,19 @@ def share_within_group(df: DataFrame, group: Sequence[str], count_col: str = "n"
     """Each row's ``count_col`` divided by its group's total, on an already aggregated table."""
     totals = df.groupBy(*group).agg(F.sum(count_col).alias("_total"))
     return df.join(totals, list(group)).withColumn(share_col, F.col(count_col) / F.col("_total")).drop("_total")
+
+
+def top_k_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, split_by: str, buckets: int = 64, rank_col: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, with their rank, without sorting whole groups.
+
+    Each group is first cut into ``buckets`` sub-groups by a hash of ``split_by``; the top
+    ``k`` of a group is always inside the top ``k`` of its sub-groups, so only
+    groups x buckets x k candidates reach the final ranking window.
+    """
+    sub = F.pmod(F.xxhash64(F.col(split_by)), F.lit(buckets))
+    inner = Window.partitionBy(*group, sub).orderBy(*order)
+    candidates = df.withColumn("_r", F.row_number().over(inner)).where(F.col("_r") <= k).drop("_r")
+    outer = Window.partitionBy(*group).orderBy(*order)
+    return candidates.withColumn(rank_col, F.row_number().over(outer).cast("int")).where(F.col(rank_col) <= k)

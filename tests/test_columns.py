@@ -72,3 +72,23 @@ def test_group_helpers(spark):
     assert [r.k for r in C.top_k_groups(df, "k", "v", 2).collect()] == ["a", "b"]
     assert C.global_aggregates(df, "v").first().asDict() == {"min": 1, "max": 3, "mean": 2.0}
     assert {(r.k, r.v): r.n for r in C.two_way_counts(df, "k", "v").collect()}[("a", 1)] == 1
+
+
+def test_counts_sums_sorting_and_weights(spark):
+    df = spark.createDataFrame([("a", 1.0, 2), ("a", None, 1), ("b", 3.0, None), (None, 4.0, 5)], "k string, v double, w int")
+    vc = {r.k: (r.n, r.share) for r in C.value_counts(df, "k").collect()}
+    assert vc == {"a": (2, 2 / 3), "b": (1, 1 / 3)}
+    assert {r.k: r.n for r in C.group_size(df, ["k"]).collect()} == {"a": 2, "b": 1, None: 1}
+    assert {r.k: (r.v, r.w) for r in C.group_sum(df, ["k"], ["v", "w"]).collect()} == {"a": (1.0, 3), "b": (3.0, 0)}
+    assert [r.v for r in C.sort_rows(df, ["v"], ascending=False).collect()] == [4.0, 3.0, 1.0, None]
+    assert [r.w for r in C.head_tail(df.where("w IS NOT NULL"), "w", 2, tail=True).collect()] == [5, 2]
+    cum = [r.cumulative for r in C.running_total(df.where("w IS NOT NULL"), "w", "w").orderBy("w").collect()]
+    assert cum == [1, 3, 8]
+    weights = [r.weight for r in df.select(C.class_weight_column("w", {5: 3.0})).collect()]
+    assert weights == [1.0, 1.0, 1.0, 3.0]
+
+
+def test_target_correlation(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 1.0, 5.0), (2.0, 4.0, 0.0, 5.0), (3.0, 6.5, -1.0, 5.0)], "y double, a double, b double, c double")
+    rows = {r.feature: (r.r, r.rank) for r in C.target_correlation(df, ["a", "b", "c"], "y").collect()}
+    assert rows["a"][1] == 1 and rows["a"][0] > 0.99 and abs(rows["b"][0] + 1) < 1e-12 and rows["c"] == (None, 3)

@@ -89,3 +89,18 @@ def test_splits_independent_of_partitioning(spark):
     for r in folds:
         by_g.setdefault(r.g, []).append(r["count"])
     assert all(max(v) - min(v) <= 1 for v in by_g.values())
+
+
+def test_roc_points_and_auc_against_brute_force(spark):
+    from quarry.operators.evaluate import roc_auc, roc_points
+
+    rng = np.random.default_rng(5)
+    y = rng.integers(0, 2, 400)
+    s = np.round(rng.random(400) + 0.3 * y, 2)  # rounded to create tied scores
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, s)], "label int, score double")
+    pts = sorted(((r.threshold, r.fpr, r.tpr) for r in roc_points(df).collect()), key=lambda r: -r[0])
+    P, N = y.sum(), (1 - y).sum()
+    for t, fpr, tpr in pts[1:]:
+        assert abs(tpr - ((s >= t) & (y == 1)).sum() / P) < 1e-12 and abs(fpr - ((s >= t) & (y == 0)).sum() / N) < 1e-12
+    pairs = (s[y == 1][:, None] > s[y == 0][None, :]).sum() + 0.5 * (s[y == 1][:, None] == s[y == 0][None, :]).sum()
+    assert abs(roc_auc(df) - pairs / (P * N)) < 1e-12

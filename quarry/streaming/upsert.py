@@ -3,8 +3,7 @@
 Each micro-batch writes the changed aggregate rows (update output mode) into its own
 ``batch_id=<n>`` folder, overwriting that folder only, so a batch replayed after a stop
 replaces its earlier attempt instead of adding to it. Readers resolve the table by keeping,
-per key, the row of the highest batch. ``compact`` rewrites the resolved table when the
-change log grows long.
+per key, the row of the highest batch (one keyed aggregate over the change log).
 """
 
 from __future__ import annotations

@@ -148,3 +148,11 @@ def test_quantiles_rank_within_tolerance(spark):
         | (F.col("below") > F.col("p") * F.col("n") + 0.01 * F.col("n") + 1)
     )
     assert bad.count() == 0
+
+
+def test_stored_output_prunes_partitions(spark, tmp_path):
+    out = str(tmp_path / "etl")
+    R.run_restaurant_weather_etl(spark, SF, out)
+    q = spark.read.parquet(os.path.join(out, "enriched")).where(F.col("geohash") == "dr5r").select("restaurant_id")
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(geohash" in plan and "dr5r" in plan

@@ -57,7 +57,7 @@ def daily_trends(cases: DataFrame) -> DataFrame:
 
 def epidemic_daily_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole panel job; the result is written as a table and read back."""
-    out = os.path.join(job_dir(spark, "epidemic_daily_trends"), "data")
+    out = os.path.join(job_dir(spark, "epidemic_daily_trends", source=base_dir), "data")
     daily_trends(read_table(spark, base_dir, "case_reports")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

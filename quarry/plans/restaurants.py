@@ -377,7 +377,7 @@ def run_restaurant_weather_etl(spark: SparkSession, base_dir: str, out_dir: str)
 
 def restaurant_weather_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole enrichment job, stored under the session's shared folder and read back."""
-    return run_restaurant_weather_etl(spark, base_dir, job_dir(spark, "restaurant_weather_etl"))
+    return run_restaurant_weather_etl(spark, base_dir, job_dir(spark, "restaurant_weather_etl", source=base_dir))
 
 
 RESTAURANT_WEATHER_ETL_SQL = f"""

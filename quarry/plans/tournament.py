@@ -233,6 +233,6 @@ def run_forecast(games: DataFrame, seeds: DataFrame, out_dir: str) -> tuple[Data
 
 def tournament_matchup_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Win probability of the lower-id team for every pairing of the latest season's seeded teams."""
-    out = job_dir(spark, "tournament_matchup_forecast")
+    out = job_dir(spark, "tournament_matchup_forecast", source=base_dir)
     run_forecast(read_table(spark, base_dir, "game_results"), read_table(spark, base_dir, "team_seeds"), out)
     return spark.read.option("header", True).schema("id string, pred double").csv(os.path.join(out, "predictions"))

@@ -105,7 +105,7 @@ def write_readings_clean(weather: DataFrame, out_dir: str, writers_per_day: int
 
 def weather_readings_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated readings table written for downstream jobs, read back from its folder."""
-    out = os.path.join(job_dir(spark, "weather_readings_clean"), "data")
+    out = os.path.join(job_dir(spark, "weather_readings_clean", source=base_dir), "data")
     write_readings_clean(read_table(spark, base_dir, "weather"), out)
     cols = ["geohash", "station_id", "observed_at", *MEASURES, "ingested_at", "delay_seconds", "late"]
     return spark.read.parquet(out).select(*cols)

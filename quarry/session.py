@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -35,13 +36,16 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
+def job_dir(spark: SparkSession, job: str, fresh: bool = False, source: str | None = None) -> str:
     """A folder under the shared folder for one job's output.
 
-    With ``fresh`` a new, unique sub-folder is returned (used for stand-in inputs and
-    scratch tables); otherwise the path is stable so reruns overwrite the same output.
+    With ``source`` (the input folder) the path is stable per input, so a rerun on the same
+    tables overwrites its own output and runs on different tables never share files. With
+    ``fresh`` a new, unique sub-folder is returned (stand-in inputs and scratch tables).
     """
     base = os.path.join(shared_dir(spark), job)
+    if source is not None:
+        base = os.path.join(base, hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
     if fresh:
         base = os.path.join(base, uuid.uuid4().hex)
     return base

@@ -8,7 +8,6 @@ day, because the aggregation key carries no watermark.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +71,7 @@ def run_weather_cell_daily(spark: SparkSession, folder: str, file_glob: str, out
 
 
 def _state_dirs(spark: SparkSession, job: str, base_dir: str) -> tuple[str, str]:
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    root = os.path.join(job_dir(spark, job), tag)
+    root = job_dir(spark, job, source=base_dir)
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 

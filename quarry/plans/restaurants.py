@@ -333,8 +333,11 @@ def write_partitioned_by_cell(df: DataFrame, out_dir: str, rows_per_writer: int
         salted = cached.join(F.broadcast(sizes), cached["geohash"].eqNullSafe(sizes["geohash"]), "left").select(
             cached["*"], F.pmod(F.xxhash64(cached["restaurant_id"]), F.coalesce(sizes["_writers"], F.lit(1))).alias("_salt")
         )
+        # An explicit count keeps the writers parallel: adaptive execution would otherwise merge
+        # small shuffle partitions and leave one task creating every folder.
+        writers = int(cached.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         (
-            salted.repartition("geohash", "_salt")
+            salted.repartition(writers, "geohash", "_salt")
             .drop("_salt")
             .write.mode("overwrite")
             .partitionBy("geohash")

@@ -95,8 +95,9 @@ def write_readings_clean(weather: DataFrame, out_dir: str, writers_per_day: int
     """
     clean = readings_clean(weather).withColumn("obs_day", F.to_date("observed_at"))
     salt = F.pmod(F.xxhash64("station_id"), F.lit(writers_per_day))
+    writers = int(weather.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        clean.repartition("obs_day", salt)
+        clean.repartition(writers, "obs_day", salt)
         .write.mode("overwrite")
         .partitionBy("obs_day")
         .parquet(out_dir)

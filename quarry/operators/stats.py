@@ -10,15 +10,56 @@ import math
 from collections.abc import Sequence
 from itertools import combinations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def quantiles(df: DataFrame, col: str, probs: Sequence[float], exact: bool = True) -> list[float]:
-    """Linearly interpolated quantiles of a column (``percentile``), or bounded sketches when not exact."""
+def quantiles(df: DataFrame, col: str, probs: Sequence[float], exact: bool = True, buckets: int | None = None) -> list[float]:
+    """Linearly interpolated quantiles of a column (nulls ignored), exact by default.
+
+    The exact path never gathers a column's distinct values in one task: approximate cut
+    points split the values into ``buckets`` ranges (by default about a thousand rows each,
+    at most 4,096; native ``Bucketizer``), per-bucket counts
+    (one small row per bucket) locate the bucket holding each needed order statistic, and
+    only the rows of those few buckets are ranked. ``exact=False`` returns the sketch values.
+    """
     c = F.col(col).cast("double")
-    agg = F.percentile(c, list(probs)) if exact else F.percentile_approx(c, list(probs), 100_000)
-    return list(df.agg(agg.alias("q")).first()["q"])
+    if not exact:
+        return [float(x) for x in df.agg(F.percentile_approx(c, list(probs), 100_000).alias("q")).first()["q"]]
+    vals = df.select(c.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    n = vals.count()
+    if n == 0:
+        return [None] * len(probs)
+    if buckets is None:
+        buckets = int(min(4096, max(16, n // 1000)))
+    cuts = vals.agg(F.percentile_approx("v", [i / buckets for i in range(1, buckets)], 10 * buckets).alias("c")).first()["c"]
+    splits = [float("-inf"), *sorted(set(float(x) for x in cuts)), float("inf")]
+    binned = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(vals)
+    counts = sorted((int(r.b), r.n) for r in binned.groupBy("b").agg(F.count(F.lit(1)).alias("n")).collect())
+    starts, total = {}, 0
+    for b, cnt in counts:
+        starts[b] = total
+        total += cnt
+    positions = sorted({p for q in probs for p in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
+    where = {}
+    for pos in positions:
+        b = max(k for k, st in starts.items() if st <= pos)
+        where[pos] = (b, pos - starts[b])
+    wanted = sorted({b for b, _ in where.values()})
+    w = Window.partitionBy("b").orderBy("v")
+    ranked = binned.where(F.col("b").isin(wanted)).withColumn("r", F.row_number().over(w) - 1)
+    keys = [(b, r) for b, r in where.values()]
+    picked = ranked.where(F.struct("b", "r").isin([F.struct(F.lit(float(b)), F.lit(r)) for b, r in keys]))
+    value = {(float(r.b), int(r.r)): float(r.v) for r in picked.select("b", "r", "v").collect()}
+    out = []
+    for q in probs:
+        x = q * (n - 1)
+        lo, hi = math.floor(x), math.ceil(x)
+        vlo = value[(float(where[lo][0]), where[lo][1])]
+        vhi = value[(float(where[hi][0]), where[hi][1])]
+        out.append(vlo + (vhi - vlo) * (x - lo))
+    return out
 
 
 def tukey_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[float, float]:

@@ -104,3 +104,18 @@ def test_roc_points_and_auc_against_brute_force(spark):
         assert abs(tpr - ((s >= t) & (y == 1)).sum() / P) < 1e-12 and abs(fpr - ((s >= t) & (y == 0)).sum() / N) < 1e-12
     pairs = (s[y == 1][:, None] > s[y == 0][None, :]).sum() + 0.5 * (s[y == 1][:, None] == s[y == 0][None, :]).sum()
     assert abs(roc_auc(df) - pairs / (P * N)) < 1e-12
+
+
+def test_exact_quantiles_match_numpy(spark):
+    from quarry.operators.stats import quantiles
+
+    rng = np.random.default_rng(11)
+    # made-up column with heavy ties, a long tail, nulls and NaN
+    x = np.concatenate([rng.integers(0, 5, 3000).astype(float), rng.lognormal(3, 1.5, 2000)])
+    rows = [(float(v),) for v in x] + [(None,), (float("nan"),)]
+    df = spark.createDataFrame(rows, "v double").repartition(7)
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 0.999, 1.0]
+    got = quantiles(df, "v", probs, buckets=64)
+    exp = np.percentile(x, [p * 100 for p in probs])
+    assert np.allclose(got, exp, rtol=1e-12, atol=1e-12)
+    assert quantiles(df.limit(0), "v", [0.5]) == [None]

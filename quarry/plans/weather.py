@@ -192,3 +192,41 @@ def temperature_quantiles_approx(weather: DataFrame, accuracy: int = 10_000) ->
 def weather_temperature_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate temperature quantiles per geohash cell for very large cells."""
     return temperature_quantiles_approx(read_table(spark, base_dir, "weather"))
+
+
+SLOTS_PER_DAY = 8  # one reading every three hours
+
+
+def station_gaps(weather: DataFrame) -> DataFrame:
+    """Per station and day of its reporting span: filled three-hour slots and missing slots.
+
+    Days without any reading inside a station's first-to-last span are included: the span is
+    expanded from one row per station (not from readings) and readings are joined to it.
+    """
+    r = distinct_readings(weather.select("geohash", *READING_KEY))
+    slots = r.select(
+        "station_id", "geohash", F.to_date("observed_at").alias("day"), F.floor(F.hour("observed_at") / 3).alias("slot")
+    )
+    per_day = slots.groupBy("station_id", "day").agg(F.count_distinct("slot").cast("long").alias("n_readings"))
+    spans = slots.groupBy("station_id").agg(
+        F.min("geohash").alias("geohash"), F.min("day").alias("first"), F.max("day").alias("last")
+    )
+    days = spans.select("station_id", "geohash", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("day"))
+    out = days.join(per_day, ["station_id", "day"], "left").withColumn("n_readings", F.coalesce("n_readings", F.lit(0)).cast("long"))
+    return out.select("station_id", "day", "geohash", "n_readings", (F.lit(SLOTS_PER_DAY) - F.col("n_readings")).cast("long").alias("n_missing"))
+
+
+def weather_station_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed health: for each station and day of its span, how many three-hourly readings never arrived."""
+    return station_gaps(read_table(spark, base_dir, "weather"))
+
+
+WEATHER_STATION_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT ON (station_id, observed_at) * FROM weather),
+s AS (SELECT station_id, geohash, observed_at::DATE AS day, floor(hour(observed_at) / 3) AS slot FROM r),
+d AS (SELECT station_id, day, count(DISTINCT slot)::BIGINT AS n FROM s GROUP BY ALL),
+sp AS (SELECT station_id, min(geohash) AS geohash, min(day) AS f, max(day) AS l FROM s GROUP BY station_id),
+g AS (SELECT station_id, geohash, unnest(generate_series(f, l, INTERVAL 1 DAY))::DATE AS day FROM sp)
+SELECT g.station_id, g.day, g.geohash, coalesce(d.n, 0)::BIGINT AS n_readings, (8 - coalesce(d.n, 0))::BIGINT AS n_missing
+FROM g LEFT JOIN d USING (station_id, day)
+"""

@@ -156,3 +156,7 @@ def test_stored_output_prunes_partitions(spark, tmp_path):
     q = spark.read.parquet(os.path.join(out, "enriched")).where(F.col("geohash") == "dr5r").select("restaurant_id")
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(geohash" in plan and "dr5r" in plan
+
+
+def test_station_gaps_match_sql(spark):
+    assert_frame_matches_sql(W.weather_station_gaps(spark, SF), W.WEATHER_STATION_GAPS_SQL)

@@ -150,3 +150,34 @@ SELECT country, coalesce(list_sort(list_distinct(list(province) FILTER (WHERE pr
        bool_or(province IS NULL) AS has_whole
 FROM case_reports GROUP BY country
 """
+
+
+def rolling_increments(cases: DataFrame, days: int = 7) -> DataFrame:
+    """Mean daily new confirmed cases and deaths per country over the last ``days`` calendar days.
+
+    The window is a date range inside each country's series (missing dates simply contribute
+    nothing), so each country is one sorted partition and countries run in parallel.
+    """
+    t = daily_trends(cases)
+    w = Window.partitionBy("country").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    return t.select(
+        "country", "date",
+        (F.sum("new_confirmed").over(w) / F.lit(days)).alias("new_confirmed_avg"),
+        (F.sum("new_deaths").over(w) / F.lit(days)).alias("new_deaths_avg"),
+        F.count(F.lit(1)).over(w).cast("long").alias("days_reported"),
+    )
+
+
+def case_country_rolling_increments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-day rolling mean of new cases and deaths per country, the smoothed series of the panel."""
+    return rolling_increments(read_table(spark, base_dir, "case_reports"))
+
+
+CASE_COUNTRY_ROLLING_INCREMENTS_SQL = f"""
+WITH t AS ({EPIDEMIC_DAILY_TRENDS_SQL})
+SELECT country, date,
+       sum(new_confirmed) OVER w / 7.0 AS new_confirmed_avg,
+       sum(new_deaths) OVER w / 7.0 AS new_deaths_avg,
+       count(*) OVER w AS days_reported
+FROM t WINDOW w AS (PARTITION BY country ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""

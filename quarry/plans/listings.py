@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.dedup import one_per_key
 from quarry.operators.encode import flag_columns, minmax_columns, standard_columns
 from quarry.operators.profile import numeric_summary
-from quarry.operators.stats import box_stats, histogram, pair_bins, pearson_pairs, tukey_fences
+from quarry.operators.stats import box_stats, gaussian_kde_grid, histogram, pair_bins, pearson_pairs, tukey_fences
 from quarry.session import read_table
 
 NUMERIC = ["latitude", "longitude", "price", "minimum_nights", "number_of_reviews", "reviews_per_month", "availability_365"]
@@ -230,3 +230,20 @@ s AS (SELECT {', '.join(f'avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}' for c in
 SELECT id, {', '.join(f'CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}_z' for c in SCALED)}
 FROM l, s
 """
+
+
+def listing_kernel_density(spark: SparkSession, base_dir: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of nightly price per room type on 200 points from the type's min to max price."""
+    d = gaussian_kde_grid(listings(spark, base_dir), "price", "room_type", points)
+    return d.select("room_type", "point", F.col("x").alias("price"), "density")
+
+
+LISTING_KERNEL_DENSITY_SQL = f"""
+WITH {DEDUP_LISTINGS_CTE},
+v AS (SELECT room_type, price::DOUBLE AS p FROM l),
+s AS (SELECT room_type, count(*) AS n, min(p) AS lo, max(p) AS hi, stddev_samp(p) * pow(count(*), -0.2) AS h FROM v GROUP BY room_type),
+g AS (SELECT room_type, range::INTEGER AS point, lo + (hi - lo) * range / 199.0 AS x, n, h FROM s, range(200))
+SELECT g.room_type, g.point, g.x AS price,
+       sum(exp(-0.5 * pow((g.x - v.p) / g.h, 2)) / sqrt(2 * pi())) / (any_value(g.n) * any_value(g.h)) AS density
+FROM g JOIN v USING (room_type) GROUP BY g.room_type, g.point, g.x
+"""

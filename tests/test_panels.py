@@ -88,3 +88,7 @@ def test_profiles_match_sql(spark):
     assert_frame_matches_sql(C.column_profile(spark, SF), C.COLUMN_PROFILE_SQL)
     assert_frame_matches_sql(C.table_duplicate_counts(spark, SF), C.TABLE_DUPLICATE_COUNTS_SQL)
     assert_frame_matches_sql(C.text_corpus_union(spark, SF), C.TEXT_CORPUS_UNION_SQL)
+
+
+def test_rolling_increments_match_sql(spark):
+    assert_frame_matches_sql(E.case_country_rolling_increments(spark, SF), E.CASE_COUNTRY_ROLLING_INCREMENTS_SQL)

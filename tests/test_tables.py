@@ -119,3 +119,7 @@ def test_exact_quantiles_match_numpy(spark):
     exp = np.percentile(x, [p * 100 for p in probs])
     assert np.allclose(got, exp, rtol=1e-12, atol=1e-12)
     assert quantiles(df.limit(0), "v", [0.5]) == [None]
+
+
+def test_listing_density_matches_sql(spark):
+    assert_frame_matches_sql(L.listing_kernel_density(spark, SF), L.LISTING_KERNEL_DENSITY_SQL)

@@ -39,13 +39,15 @@ def hash_rank(
     """0-based rank of each row within ``groups`` in seeded pseudo-random order.
 
     Also adds ``_group_n``, the size of the row's group. The order is by (hash, digest),
-    which depends on the key and seed only.
+    which depends on the key and seed only; the bucket count only spreads the work.
     """
     g = list(groups)
     h = seeded_hash(key, seed)
     d = seeded_digest(key, seed)
     if bucket_bits is None:
-        bucket_bits = 10
+        # Around 60k rows per bucket once inputs are large: 16 buckets when small, at most 2**18.
+        n = df.count()
+        bucket_bits = int(min(18, max(4, math.ceil(math.log2(max(1.0, n / 1_000_000))) + 4)))
     bucket = F.shiftright(h, 32 - bucket_bits)
     t = df.withColumn("_h", h).withColumn("_d", d).withColumn("_b", bucket)
     sizes = t.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_bn"))

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quarry.llm.words import ALNUM, ragged, slices, split_words
 
@@ -213,17 +214,21 @@ def _merged(spans):
 
 
 def _searcher(sent, schema: T.StructType, reach: int | None):
+    item_type = to_arrow_type(schema["items"].dataType.elementType)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases, stretches = sent.value
         for batch in batches:
             for n in range(batch.num_rows):
                 segment = {name: batch.column(name)[n].values for name in ("ids", "counts", "terms", "frequencies", "positions")}
-                yield _search_segment(segment, batch.column("segment")[n].as_py(), phrases, stretches, reach)
+                yield _search_segment(segment, batch.column("segment")[n].as_py(), phrases, stretches, reach, item_type)
 
     return run
 
 
-def _search_segment(segment: dict, number: int, phrases: Windows, stretches: Windows, reach: int | None) -> pa.RecordBatch:
+def _search_segment(
+    segment: dict, number: str, phrases: Windows, stretches: Windows, reach: int | None, item_type: pa.DataType
+) -> pa.RecordBatch:
     counts = np.asarray(segment["counts"]).astype(np.int64)
     size, n_docs = int(counts.sum()), len(counts)
     owner = np.repeat(np.arange(n_docs), counts)
@@ -258,7 +263,7 @@ def _search_segment(segment: dict, number: int, phrases: Windows, stretches: Win
 
     def items_of(parts: list[np.ndarray], windows: Windows) -> pa.Array:
         both = np.unique(np.concatenate(parts), axis=0)
-        names = pa.array([windows.items[i] for i in both[:, 1]]) if len(both) else pa.nulls(0)
+        names = pa.array([windows.items[i] for i in both[:, 1]], item_type)
         return ragged(names, np.bincount(both[:, 0], minlength=n_docs))
 
     return pa.RecordBatch.from_arrays(

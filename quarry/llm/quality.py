@@ -79,14 +79,14 @@ class Model:
 
 
 def train(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "label", key_col: str = "doc_id",
+    docs: DataFrame, labels: DataFrame, key_col: str = "doc_id", text_col: str = "text", label_col: str = "label",
     sample: int = 2500, dimensions: int = 12, epochs: int = 5, rate: float = 0.6, seed: int = 42,
 ) -> Model:
     """Fit the classifier on at most ``sample`` documents labelled 0 or 1.
 
-    The sample has the lowest hashes of key and seed, so it is random but repeatable. Rows with
-    a null label are left out; null texts count as empty. With one class or none, every text
-    gets that class's share (one half without labels).
+    The sample has the lowest hashes of key and seed, so it is random but repeatable; only its
+    texts are moved. Rows with a null label or key are left out; null texts count as empty. With
+    one class or none, every text gets that class's share (one half without labels).
     """
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,24 +97,28 @@ def train(
                 one = np.array([len(row)])
                 share = (count / max(1, len(rows))).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("label"), ragged(row.astype(np.int32), one), ragged(share, one)], names=["label", "row", "share"]
+                    [part.column("h"), part.column("label"), ragged(row.astype(np.int32), one), ragged(share, one)],
+                    names=["h", "label", "row", "share"],
                 )
 
+    order = F.xxhash64(F.lit(seed), F.col(key_col))
     picked = (
-        labelled.where(F.col(label_col).isNotNull())
-        .select(F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"), F.xxhash64(F.lit(seed), key_col).alias("h"), F.col(key_col).alias("k"))
-        .orderBy("h", "k").limit(sample).select("label", "text").repartition(-(-sample // 100))
+        labels.where(F.col(label_col).isNotNull() & F.col(key_col).isNotNull())
+        .select(F.col(key_col).alias("k"), F.col(label_col).cast("int").alias("label"), order.alias("h"))
+        .orderBy("h", "k", "label").limit(sample)
     )
-    table = picked.mapInArrow(sparse, "label int, row array<int>, share array<float>").toArrow()
-    labels = table.column("label").to_numpy()
-    if len(set(labels)) < 2:
-        share = float(np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99))
+    texts = docs.select(F.col(key_col).alias("k"), F.col(text_col).alias("text")).join(F.broadcast(picked), "k")
+    table = texts.select("h", "label", "text").repartition(-(-sample // 100)).mapInArrow(sparse, "h long, label int, row array<int>, share array<float>")
+    table = table.toArrow().sort_by([("h", "ascending"), ("label", "ascending")])
+    labelled = table.column("label").to_numpy()
+    if len(set(labelled)) < 2:
+        share = float(np.clip(labelled.mean() if len(labelled) else 0.5, 0.01, 0.99))
         return Model(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
     documents = [
         (rows.values.to_numpy(), shares.values.to_numpy())
         for rows, shares in zip(table.column("row"), table.column("share"))
     ]
-    return descend(documents, labels, dimensions, epochs, rate, seed)
+    return descend(documents, labelled, dimensions, epochs, rate, seed)
 
 
 def descend(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dimensions: int, epochs: int, rate: float, seed: int) -> Model:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, identifiers, mixing, quality, simhash
-from quarry.session import job_dir, read_table
+from quarry.llm import credentials, decontaminate, fertility, html_blocks, identifiers, mixing, quality, simhash
+from quarry.session import checkpoint, job_dir, read_table
 
 
 def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def quality_model(spark: SparkSession, base_dir: str) -> quality.Model:
     """The quality classifier, trained on labelled documents outside the held-out quarter."""
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out())
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return quality.train(labels.join(docs, "doc_id"))
+    return quality.train(docs, labels)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,3 +78,32 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), *[count_kind("fixed", kind) for kind in identifiers.KINDS],
         F.sha2(span_list("fixed"), 256).alias("base_sha256"), span_list("spans").alias("spans"),
     )
+
+
+def text_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document its word, line and token measures, and whether it passes the base rules and its language's token bands."""
+    measured = fertility.measure(read_table(spark, base_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    measured = checkpoint(measured.withColumn("base_failed", failed))
+    judged = fertility.within(measured, fertility.bands(measured.where("not base_failed")))
+    return judged.select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & F.col("natural")).alias("kept"), *fertility.MEASURES,
+    )
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document its secrets: counts and digest of the fixed formats, and all spans, those found by learned automata included."""
+    docs = read_table(spark, base_dir, "documents")
+    found = credentials.find(docs, credentials.learn(credentials.credentials(docs)))
+    return found.select(
+        F.col("id").alias("doc_id"), *[count_kind("fixed", kind) for kind in credentials.KINDS],
+        F.sha2(span_list("fixed"), 256).alias("base_sha256"), span_list("spans").alias("spans"),
+    )
+
+
+def article_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per web page the text of its article, without the rest of the page."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
+    found = html_blocks.main_text(pages, html_blocks.train(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -40,13 +40,16 @@ class Words:
 
     ``joined`` holds the words with exactly one space after each; word ``i`` starts at
     ``bounds[i]`` and its space ends at ``bounds[i + 1]``. ``counts[r]`` is the number of
-    words of text ``r``; ``source[i]`` is where word ``i`` starts in the joined texts.
+    words of text ``r``. ``data`` and ``offsets`` are the texts themselves, as from
+    ``text_bytes``, and ``source[i]`` is where word ``i`` starts in them.
     """
 
     joined: np.ndarray
     bounds: np.ndarray
     counts: np.ndarray
     source: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
 
     @property
     def rows(self) -> np.ndarray:
@@ -68,7 +71,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, a newline after each, and the offset where each text starts (null: empty)."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    ended = pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(""), pa.scalar("\n", pa.large_string()), pa.scalar("", pa.large_string()))
+    newline, nothing = pa.scalar("\n", pa.large_string()), pa.scalar("", pa.large_string())
+    ended = pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(""), newline, nothing)
     offsets = np.frombuffer(ended.buffers()[1], dtype=np.int64)[ended.offset : ended.offset + len(ended) + 1]
     if not len(ended):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
@@ -92,7 +96,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = False) ->
     bounds = np.zeros(len(source) + 1, dtype=np.int64)
     np.cumsum(lengths, out=bounds[1:])
     counts = np.diff(np.searchsorted(source, offsets))
-    return Words(joined, bounds, counts, source)
+    return Words(joined, bounds, counts, source, data, offsets)
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ from quarry.llm.words import ALNUM, ragged, slices, split_words
 #: Words of benchmark windows sent to the segments at once; more are searched in further blocks.
 BLOCK_WORDS = 1_000_000
 #: Candidate positions held at once while a segment is searched.
-CANDIDATES = 1 << 20
+CANDIDATES = 1 << 18
 
 
 def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

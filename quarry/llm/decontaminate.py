@@ -27,6 +27,8 @@ from quarry.llm.words import ALNUM, ragged, slices, split_words
 
 #: Words of benchmark windows sent to the segments at once; more are searched in further blocks.
 BLOCK_WORDS = 1_000_000
+#: Text per segment. A segment is one row, and rows of half a megabyte or more strain the memory of the JVM.
+SEGMENT_BYTES = 300_000
 #: Candidate positions held at once while a segment is searched.
 CANDIDATES = 1 << 18
 
@@ -46,7 +48,7 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SEGMENT_BYTES):
                 words = split_words(part.column("text"), ALNUM, lower=True)
                 coded = words.terms().dictionary_encode()
                 codes = np.asarray(coded.indices)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,7 +61,10 @@ def hash_rank(
         F.sum("_bn").over(tw).alias("_group_n"),
     )
     # groups x 2**bucket_bits rows: bounded by the group count, not by the data.
-    t = t.join(F.broadcast(offsets), [*g, "_b"])
+    # Null is a group like any other, so the join has to match it.
+    offsets = offsets.select(*[F.col(c).alias(f"_o{n}") for n, c in enumerate([*g, "_b"])], "_off", "_group_n")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_o{n}")) for n, c in enumerate([*g, "_b"])])
+    t = t.join(F.broadcast(offsets), same).drop(*[f"_o{n}" for n in range(len(g) + 1)])
     rw = Window.partitionBy(*g, "_b").orderBy("_h", "_d")
     return t.withColumn(rank_col, (F.col("_off") + F.row_number().over(rw) - 1).cast("long")).drop("_h", "_d", "_b", "_off")
 

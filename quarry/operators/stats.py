@@ -247,7 +247,7 @@ def pooled_ttest(df: DataFrame, value: str, group: str, alpha: float = 0.05) ->
 def gaussian_kde_grid(df: DataFrame, value: str, group: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density per group on ``points`` equally spaced values from the group's min to max.
 
-    Bandwidth is the sample std times n^(-1/5). Values are reduced to (group, value, count)
+    Bandwidth is the sample std times n^(-1/5); density is null where a group's values don't vary. Values are reduced to (group, value, count)
     first, so the grid is evaluated against distinct values, not rows.
     """
     v = F.col(value).cast("double")
@@ -259,7 +259,7 @@ def gaussian_kde_grid(df: DataFrame, value: str, group: str, points: int = 200)
         (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mu"),
     )
     var = vals.join(stats.select(group, "mu", "n"), group).groupBy(group).agg(
-        (F.sum(F.col("c") * (F.col("v") - F.col("mu")) ** 2) / (F.first("n") - 1)).alias("var")
+        F.try_divide(F.sum(F.col("c") * (F.col("v") - F.col("mu")) ** 2), F.first("n") - 1).alias("var")
     )
     stats = stats.join(var, group).withColumn("h", F.sqrt("var") * F.pow(F.col("n"), F.lit(-0.2)))
     grid = stats.select(
@@ -267,12 +267,12 @@ def gaussian_kde_grid(df: DataFrame, value: str, group: str, points: int = 200)
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
         "lo", "hi",
     ).withColumn("x", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("point") / F.lit(points - 1))
-    z = (F.col("x") - F.col("v")) / F.col("h")
+    z = F.try_divide(F.col("x") - F.col("v"), F.col("h"))
     kern = F.col("c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
     return (
         grid.join(vals, group)
         .groupBy(group, "point", "x")
-        .agg((F.sum(kern) / (F.first("n") * F.first("h"))).alias("density"))
+        .agg(F.try_divide(F.sum(kern), F.first("n") * F.first("h")).alias("density"))
         .select(group, F.col("point").cast("int"), "x", "density")
     )
 

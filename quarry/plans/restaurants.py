@@ -125,7 +125,8 @@ SELECT restaurant_id, name, latitude, longitude, n_rows::BIGINT AS n_rows FROM m
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Coordinates of the first result of each logged reply, with the result count and a parse flag."""
     body = F.col("reply")
-    valid = F.get_json_object(body, "$").isNotNull()
+    # As the only element of an array, so that text after the first value makes it invalid.
+    valid = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
     parsed = F.from_json(body, REPLY_SCHEMA)
     first = F.get(parsed["results"], 0)["geometry"]
     usable = (F.col("http_status") == 200) & valid
@@ -374,8 +375,10 @@ def run_restaurant_weather_etl(spark: SparkSession, base_dir: str, out_dir: str)
     weather = read_table(spark, base_dir, "weather")
     quarantine_rows(restaurants).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     enriched_dir = os.path.join(out_dir, "enriched")
-    write_partitioned_by_cell(enrich_restaurants(restaurants, replies, weather), enriched_dir)
-    return spark.read.parquet(enriched_dir).select(*ETL_COLUMNS)
+    enriched = enrich_restaurants(restaurants, replies, weather)
+    write_partitioned_by_cell(enriched, enriched_dir)
+    # The schema keeps folders of all-digit cells text.
+    return spark.read.schema(enriched.schema).parquet(enriched_dir).select(*ETL_COLUMNS)
 
 
 def restaurant_weather_etl(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ def _whole_delay(observed: str = "observed_at", ingested: str = "ingested_at"):
     return F.floor(micros / F.lit(1_000_000)).cast("long")
 
 
+def _late(observed: str = "observed_at", ingested: str = "ingested_at"):
+    """Whether a reading arrived later than LATE_AFTER_SECONDS, fractions of a second counted."""
+    return F.timestamp_diff("MICROSECOND", F.col(observed), F.col(ingested)) > LATE_AFTER_SECONDS * 1_000_000
+
+
 def cell_summary(weather: DataFrame) -> DataFrame:
     """One row per geohash cell: means of each measure, reading and station counts, last reading.
 
@@ -83,7 +88,7 @@ def readings_clean(weather: DataFrame) -> DataFrame:
     return r.select(
         "geohash", "station_id", "observed_at", *MEASURES, "ingested_at",
         d.alias("delay_seconds"),
-        (d > LATE_AFTER_SECONDS).alias("late"),
+        _late().alias("late"),
     )
 
 
@@ -116,7 +121,7 @@ WEATHER_READINGS_CLEAN_SQL = """
 WITH r AS (SELECT DISTINCT ON (station_id, observed_at) * FROM weather)
 SELECT geohash, station_id, observed_at, temperature, precipitation, wind_speed, ingested_at,
        floor((epoch_us(ingested_at) - epoch_us(observed_at)) / 1000000)::BIGINT AS delay_seconds,
-       floor((epoch_us(ingested_at) - epoch_us(observed_at)) / 1000000) > 86400 AS late
+       epoch_us(ingested_at) - epoch_us(observed_at) > 86400000000 AS late
 FROM r
 """
 
@@ -146,9 +151,10 @@ def weather_late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 WEATHER_LATE_ARRIVAL_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT ON (station_id, observed_at) *,
+             epoch_us(ingested_at) - epoch_us(observed_at) > 86400000000 AS late,
              floor((epoch_us(ingested_at) - epoch_us(observed_at)) / 1000000)::BIGINT AS d FROM weather)
-SELECT observed_at::DATE AS day, count(*)::BIGINT AS n_readings, count_if(d > 86400)::BIGINT AS n_late,
-       count_if(d > 86400) / count(*) AS late_share, max(d)::BIGINT AS max_delay_seconds
+SELECT observed_at::DATE AS day, count(*)::BIGINT AS n_readings, count_if(late)::BIGINT AS n_late,
+       count_if(late) / count(*) AS late_share, max(d)::BIGINT AS max_delay_seconds
 FROM r GROUP BY 1
 """
 
@@ -230,3 +236,25 @@ g AS (SELECT station_id, geohash, unnest(generate_series(f, l, INTERVAL 1 DAY)):
 SELECT g.station_id, g.day, g.geohash, coalesce(d.n, 0)::BIGINT AS n_readings, (8 - coalesce(d.n, 0))::BIGINT AS n_missing
 FROM g LEFT JOIN d USING (station_id, day)
 """
+
+
+def cell_hourly_profile(weather: DataFrame) -> DataFrame:
+    """Means of each measure and reading counts per geohash cell and hour of day; NaN counts as null."""
+    r = distinct_readings(weather.select("geohash", *READING_KEY, *MEASURES))
+    return r.groupBy("geohash", F.hour("observed_at").alias("hour")).agg(
+        *[F.avg(F.nanvl(m, F.lit(None).cast("double"))).alias(m) for m in MEASURES], F.count(F.lit(1)).cast("long").alias("n_readings")
+    )
+
+
+def weather_cell_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily cycle of each cell's weather, which daily summaries hide."""
+    return cell_hourly_profile(read_table(spark, base_dir, "weather"))
+
+
+WEATHER_CELL_HOURLY_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT ON (station_id, observed_at) * FROM weather)
+SELECT geohash, hour(observed_at)::INTEGER AS hour, avg(temperature) FILTER (NOT isnan(temperature)) AS temperature,
+       avg(precipitation) FILTER (NOT isnan(precipitation)) AS precipitation,
+       avg(wind_speed) FILTER (NOT isnan(wind_speed)) AS wind_speed, count(*)::BIGINT AS n_readings
+FROM r GROUP BY ALL
+"""

@@ -29,15 +29,13 @@ def _stream(spark: SparkSession, folder: str, file_glob: str, like: DataFrame, f
     )
 
 
-def weather_cell_daily_updates(readings: DataFrame, arrival_slack: str = "1 day") -> DataFrame:
+def weather_cell_daily_updates(readings: DataFrame) -> DataFrame:
     """Per (geohash, day of observation): distinct readings, mean temperature, total precipitation, max wind.
 
-    Copies of a reading are identical deliveries (same arrival time), so duplicates are
-    removed within an arrival-time watermark and the dedup state is purged as arrivals
-    move on; the aggregation itself is keyed by observation day with no watermark.
+    Files may arrive in any order and readings late by any delay, so repeated deliveries are
+    removed with exact state, one small key per reading, and no watermark drops a row.
     """
-    arrival = readings.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-    distinct = arrival.withWatermark("_arrival", arrival_slack).dropDuplicatesWithinWatermark(["station_id", "observed_at"])
+    distinct = readings.dropDuplicates(["station_id", "observed_at"])
     return distinct.groupBy("geohash", F.to_date("observed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.sum("temperature").alias("s_temperature"),

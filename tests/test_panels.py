@@ -8,7 +8,7 @@ from quarry.plans import tournament as TR
 
 from quarry.sources.tables import CASE_REPORT_SCHEMA
 
-from conftest import SF, assert_frame_matches_sql
+from table_checks import SF, assert_frame_matches_sql
 
 
 def test_epidemic_trends_match_sql(spark):

@@ -7,7 +7,7 @@ from quarry.functions.geo import geohash
 from quarry.plans import restaurants as R
 from quarry.plans import weather as W
 
-from conftest import SF, assert_frame_matches_sql
+from table_checks import SF, assert_frame_matches_sql
 
 
 @pytest.mark.parametrize(

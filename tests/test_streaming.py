@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.streaming import daily as D
 
-from conftest import SF, assert_frame_matches_sql
+from table_checks import SF, assert_frame_matches_sql
 
 
 def test_weather_stream_matches_batch(spark):

@@ -10,7 +10,7 @@ from quarry.operators.stats import pooled_ttest, t_two_sided_p
 from quarry.plans import ads as A
 from quarry.plans import listings as L
 
-from conftest import SF, assert_frame_matches_sql
+from table_checks import SF, assert_frame_matches_sql
 
 
 @pytest.mark.parametrize(

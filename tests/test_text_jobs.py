@@ -5,7 +5,7 @@ from quarry.functions.text import message_clean_sql, social_clean_sql
 from quarry.plans import comments as CM
 from quarry.plans import reviews as RV
 
-from conftest import SF, assert_frame_matches_sql
+from table_checks import SF, assert_frame_matches_sql
 
 
 @pytest.mark.parametrize(

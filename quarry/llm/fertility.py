@@ -77,7 +77,8 @@ def repeated_lines(words: Words) -> np.ndarray:
 def token_measures(words: Words, codes: np.ndarray, terms: list[bytes], chars: np.ndarray, model: bytes) -> dict[str, np.ndarray]:
     """Characters per token, share of byte tokens and token entropy per text.
 
-    Entropy is relative to its maximum, averaged over stretches of about STRETCH tokens. Each different word is encoded once, with the space before it as in running text.
+    Entropy is relative to its maximum, averaged over stretches of about STRETCH tokens. Each
+    different word is encoded once, with the space before it as in running text.
     """
     processor, is_byte = _tokenizer(model)
     pieces = processor.encode([t[:-1].decode() for t in terms], num_threads=1) if terms else []
@@ -142,20 +143,25 @@ def measure(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_i
     return thin.mapInArrow(run, schema)
 
 
-def bands(measured: DataFrame, width: float = 4.0) -> DataFrame:
-    """Per band the range of each measure: the middle half of its documents, widened by ``width`` times its size."""
+def bands(measured: DataFrame, width: float = 3.0) -> DataFrame:
+    """Per band the middle half of each measure's values (low, high) and ``width`` times its size (reach)."""
     edges = []
     for m in MEASURES:
         low, high = (F.percentile_approx(m, q, 1000) for q in (0.25, 0.75))
-        reach = F.greatest(high - low, F.lit(0.01)) * width
-        edges += [(low - reach).alias(f"{m}_low"), (high + reach).alias(f"{m}_high")]
+        edges += [low.alias(f"{m}_low"), high.alias(f"{m}_high"), (F.greatest(high - low, F.lit(0.01)) * width).alias(f"{m}_reach")]
     return measured.groupBy("band").agg(*edges)
 
 
-def within(measured: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Adds ``natural``: all token measures lie in the ranges of the document's band; bands without a range accept all."""
+def within(measured: DataFrame, ranges: DataFrame, short: int = 200) -> DataFrame:
+    """Adds ``natural``: all token measures lie within reach of the middle half of the document's band.
+
+    Measures of short texts scatter more, by the root of their length, so the reach grows for
+    texts of about ``short`` words or fewer. Bands without a range accept all.
+    """
     inside: Column = F.lit(True)
+    scatter = F.sqrt(1 + short / F.greatest("n_words", F.lit(1)))
     for m in MEASURES:
-        inside = inside & F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high"))
+        reach = F.col(f"{m}_reach") * scatter
+        inside = inside & F.col(m).between(F.col(f"{m}_low") - reach, F.col(f"{m}_high") + reach)
     edges = [c for c in ranges.columns if c != "band"]
     return measured.join(ranges, "band", "left").withColumn("natural", F.coalesce(inside, F.lit(True))).drop(*edges)

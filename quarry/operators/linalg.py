@@ -57,17 +57,10 @@ def projections(array_col: str, comp: Components) -> list[Column]:
 
 
 def reconstruction_error(array_col: str, comp: Components) -> Column:
-    """Mean squared difference between the centred vector and its projection on the fitted axes."""
+    """Mean squared difference between the centred vector and its projection on the fitted axes.
+
+    The axes are orthonormal, so it is the squared length of the vector less that of its scores.
+    """
     c = centred(array_col, comp.mean)
-    scores = projections(array_col, comp)
-    d = comp.loadings.shape[0]
-
-    def scaled(axis: Column, score: Column) -> Column:
-        return F.transform(axis, lambda v: v * score)
-
-    recon = None
-    for j, s in enumerate(scores):
-        term = scaled(_lit_array(comp.loadings[:, j]), s)
-        recon = term if recon is None else F.zip_with(recon, term, lambda a, b: a + b)
-    diff = F.zip_with(c, recon, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v) / F.lit(float(d))
+    left = dot(c, c) - sum(s * s for s in projections(array_col, comp))
+    return F.greatest(left, F.lit(0.0)) / F.lit(float(comp.loadings.shape[0]))

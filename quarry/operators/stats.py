@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +24,7 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], exact: bool = Tru
     points split the values into ``buckets`` ranges (by default about a thousand rows each,
     at most 4,096; native ``Bucketizer``), per-bucket counts
     (one small row per bucket) locate the bucket holding each needed order statistic, and
-    only the rows of those few buckets are ranked. ``exact=False`` returns the sketch values.
+    only the distinct values of those few buckets are ranked. ``exact=False`` returns the sketch values.
     """
     c = F.col(col).cast("double")
     if not exact:
@@ -46,18 +48,18 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], exact: bool = Tru
     for pos in positions:
         b = max(k for k, st in starts.items() if st <= pos)
         where[pos] = (b, pos - starts[b])
+    # Equal values are counted before they meet in a window, so a common value is one row there.
     wanted = sorted({b for b, _ in where.values()})
-    w = Window.partitionBy("b").orderBy("v")
-    ranked = binned.where(F.col("b").isin(wanted)).withColumn("r", F.row_number().over(w) - 1)
-    keys = [(b, r) for b, r in where.values()]
-    picked = ranked.where(F.struct("b", "r").isin([F.struct(F.lit(float(b)), F.lit(r)) for b, r in keys]))
-    value = {(float(r.b), int(r.r)): float(r.v) for r in picked.select("b", "r", "v").collect()}
+    distinct = binned.where(F.col("b").isin(wanted)).groupBy("b", "v").agg(F.count(F.lit(1)).alias("n"))
+    upto = distinct.withColumn("upto", F.sum("n").over(Window.partitionBy("b").orderBy("v")))
+    holds = reduce(or_, [(F.col("b") == b) & (F.col("upto") > r) & (F.col("upto") - F.col("n") <= r) for b, r in where.values()])
+    found = upto.where(holds).collect()
+    value = {pos: next(x.v for x in found if x.b == b and x.upto - x.n <= r < x.upto) for pos, (b, r) in where.items()}
     out = []
     for q in probs:
         x = q * (n - 1)
         lo, hi = math.floor(x), math.ceil(x)
-        vlo = value[(float(where[lo][0]), where[lo][1])]
-        vhi = value[(float(where[hi][0]), where[hi][1])]
+        vlo, vhi = value[lo], value[hi]
         out.append(vlo + (vhi - vlo) * (x - lo))
     return out
 

@@ -28,6 +28,7 @@ from table_checks import SF, assert_frame_matches_sql
         (L.listing_standard_scale, L.LISTING_STANDARD_SCALE_SQL),
         (A.ad_distinct_values, A.AD_DISTINCT_VALUES_SQL),
         (A.ad_mode_fill, A.AD_MODE_FILL_SQL),
+        (A.ad_knn_impute, A.AD_KNN_IMPUTE_SQL),
         (A.ad_click_rate_by_segment, A.AD_CLICK_RATE_BY_SEGMENT_SQL),
         (A.ad_spearman_matrix, A.AD_SPEARMAN_MATRIX_SQL),
         (A.ad_age_density_by_click, A.AD_AGE_DENSITY_BY_CLICK_SQL),

@@ -37,10 +37,10 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], co
 
 
 def duplicate_groups(df: DataFrame) -> DataFrame:
-    """Sizes ``n`` of the groups of equal rows (null equals null). Long texts are shuffled as their SHA-256."""
+    """Groups of equal rows (null equals null) with their size ``n``; texts of over 64 characters appear as their SHA-256."""
     short = lambda c: F.when(F.length(c) > 64, F.sha2(c, 256)).otherwise(F.col(c))
     keys = [short(f.name).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name) for f in df.schema]
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select("n")
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import target_correlation
 from quarry.operators.dedup import one_per_key
 from quarry.operators.encode import flag_columns, minmax_columns, standard_columns
 from quarry.operators.profile import numeric_summary
@@ -127,6 +128,18 @@ LISTING_CORRELATION_MATRIX_SQL = f"WITH {DEDUP_LISTINGS_CTE}\n" + "\nUNION ALL\n
 )
 
 
+def listing_price_correlates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric listing columns ranked by their Pearson r with the price, to pick features for price models."""
+    return target_correlation(listings(spark, base_dir), [c for c in NUMERIC if c != "price"], "price")
+
+
+LISTING_PRICE_CORRELATES_SQL = f"""WITH {DEDUP_LISTINGS_CTE}
+SELECT *, row_number() OVER (ORDER BY r DESC NULLS LAST, feature)::INTEGER AS rank FROM (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, regr_sxy(price, {c}) / sqrt(regr_sxx(price, {c}) * regr_syy(price, {c})) AS r FROM l" for c in NUMERIC if c != "price"
+) + ")"
+
+
 def listing_pair_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """2-D bin counts of price against availability per room type, 20 bins per axis."""
     b = pair_bins(listings(spark, base_dir), "price", "availability_365", "room_type", 20)

@@ -295,14 +295,12 @@ def enrich_restaurants(restaurants: DataFrame, replies: DataFrame, weather: Data
     restaurant side is never shuffled for the weather join.
     """
     merged = merge_restaurants(restaurants)
-    fill = geocode_fill(merged, replies).select(
-        "restaurant_id", F.col("latitude").alias("g_lat"), F.col("longitude").alias("g_lng")
-    )
+    best = best_reply_per_name(parse_replies(replies)).toDF("query", "g_lat", "g_lng")
     given = F.col("status") == "ok"
     lat = F.when(given, parse_coordinate("latitude")).otherwise(F.col("g_lat"))
     lng = F.when(given, parse_coordinate("longitude")).otherwise(F.col("g_lng"))
     located = (
-        merged.join(fill, "restaurant_id", "left")
+        merged.join(best, ~given & (F.col("name") == F.col("query")), "left")
         .select("restaurant_id", "name", "status", lat.alias("latitude"), lng.alias("longitude"))
         .withColumn(
             "location_source",

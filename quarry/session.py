@@ -7,7 +7,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -51,6 +53,23 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False, source: str | No
     return base
 
 
+def table_version(df: DataFrame) -> str:
+    """A text that changes with the rows of a table, whatever their order; results saved under it fit that input."""
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)"))).first()
+    return f"{row[0]}_{row[1] or 0}"
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a finished Parquet table lies at ``path``; errors other than its absence are raised."""
+    try:
+        spark.read.text(os.path.join(path, "_SUCCESS"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)

@@ -7,9 +7,11 @@ import os
 from pyspark.sql import functions as F
 from table_checks import SF, assert_frame_matches_sql
 
+from quarry.operators.neighbours import neighbour_fill
 from quarry.operators.sampling import assign_folds, exact_split
 from quarry.operators.stats import gaussian_kde_grid
-from quarry.plans import catalog, restaurants, weather
+from quarry.plans import catalog, news, restaurants, weather
+from quarry.session import is_stored, table_version
 from quarry.streaming import daily
 
 
@@ -53,3 +55,29 @@ def test_reading_half_a_second_over_a_day_is_late(spark):
 def test_class_balance_and_hourly_profile(spark):
     assert_frame_matches_sql(catalog.label_class_balance(spark, SF), catalog.LABEL_CLASS_BALANCE_SQL)
     assert_frame_matches_sql(weather.weather_cell_hourly_profile(spark, SF), weather.WEATHER_CELL_HOURLY_PROFILE_SQL)
+
+
+def test_neighbour_fill_of_rows_without_common_or_any_values(spark):
+    rows = [(30.0, "a"), (40.0, None), (None, None), (float("nan"), "b")]
+    got = neighbour_fill(spark.createDataFrame(rows, "x double, t string"), ["x"], ["t"]).collect()
+    assert sorted(map(tuple, got)) == [(30.0, "a"), (30.0, "b"), (35.0, "a"), (40.0, "a")]
+    none = spark.createDataFrame([(None, None)], "x double, t string")
+    assert [tuple(r) for r in neighbour_fill(none, ["x"], ["t"]).collect()] == [(None, None)]
+    assert neighbour_fill(none.limit(0), ["x"], ["t"]).count() == 0
+
+
+def test_saved_results_belong_to_the_rows_they_came_from(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id int, text string")
+    assert table_version(rows) == table_version(rows.orderBy(F.desc("id")))
+    assert len({table_version(t) for t in (rows, rows.limit(0), rows.union(rows), rows.withColumn("id", -F.col("id")))}) == 4
+    assert not is_stored(spark, str(tmp_path / "result"))
+    rows.write.parquet(str(tmp_path / "result"))
+    assert is_stored(spark, str(tmp_path / "result"))
+
+
+def test_saved_news_classifier_is_fitted_anew_for_other_articles(spark, tmp_path):
+    for n in (600, 700):
+        spark.read.parquet(os.path.join(SF, "news_articles.parquet")).limit(n).write.mode("overwrite").parquet(str(tmp_path / "news_articles.parquet"))
+        scored = news.news_score_new_articles(spark, str(tmp_path))
+        assert scored.count() == news.articles(spark, str(tmp_path)).count()
+        assert is_stored(spark, news._model_dir(spark, str(tmp_path)) + "-complete")

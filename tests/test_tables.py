@@ -22,6 +22,7 @@ from table_checks import SF, assert_frame_matches_sql
         (L.listing_box_stats_by_room_type, L.LISTING_BOX_STATS_BY_ROOM_TYPE_SQL),
         (L.listing_price_by_group, L.LISTING_PRICE_BY_GROUP_SQL),
         (L.listing_correlation_matrix, L.LISTING_CORRELATION_MATRIX_SQL),
+        (L.listing_price_correlates, L.LISTING_PRICE_CORRELATES_SQL),
         (L.listing_pair_density, L.LISTING_PAIR_DENSITY_SQL),
         (L.host_listing_counts, L.HOST_LISTING_COUNTS_SQL),
         (L.listing_feature_table, L.LISTING_FEATURE_TABLE_SQL),

@@ -31,6 +31,8 @@ SCRIPT_OF[0xEA:0xEE] = 5
 
 #: Tokens over which entropy is measured.
 STRETCH = 128
+#: Parts that the documents of a band are dealt into when they meet its range.
+BAND_PARTS = 256
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
 
@@ -164,4 +166,8 @@ def within(measured: DataFrame, ranges: DataFrame, short: int = 200) -> DataFram
         reach = F.col(f"{m}_reach") * scatter
         inside = inside & F.col(m).between(F.col(f"{m}_low") - reach, F.col(f"{m}_high") + reach)
     edges = [c for c in ranges.columns if c != "band"]
-    return measured.join(ranges, "band", "left").withColumn("natural", F.coalesce(inside, F.lit(True))).drop(*edges)
+    # Every part of a band gets its own copy of the range, so no task has to take all rows of a common language.
+    part = F.pmod(F.xxhash64("id", *MEASURES), F.lit(BAND_PARTS)).cast("int")
+    dealt = ranges.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(BAND_PARTS - 1))))
+    joined = measured.withColumn("_part", part).join(dealt, ["band", "_part"], "left")
+    return joined.withColumn("natural", F.coalesce(inside, F.lit(True))).drop("_part", *edges)

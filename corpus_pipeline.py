@@ -21,17 +21,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Adds ``_key``: the doc_id, or a number made from the text for documents without one."""
-    other = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    return docs.withColumn("_key", F.coalesce(F.col("doc_id"), other))
+    """Adds ``_key``, equal only for rows with the same doc_id and text; documents without a doc_id come last in its order."""
+    digest = F.xxhash64("text")
+    other = F.shiftrightunsigned(digest, 2) + F.lit(1 << 62)
+    return docs.withColumn("_key", F.struct(F.coalesce("doc_id", other).alias("id"), digest.alias("text")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest doc_id; repeated rows stay once."""
+    """One document of each group of near copies, that with the smallest doc_id; repeated rows stay once.
+
+    Different texts under one doc_id are documents of their own.
+    """
     docs = keyed(docs)
     groups = simhash.near_duplicates(docs, shingle=4, radius=4, id_col="_key")
     first = groups.where("id = component").select(F.col("id").alias("_key")).distinct()
-    nth = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("text")))
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("source", "lang"))
     return docs.join(first, "_key").withColumn("_nth", nth).where("_nth = 1").drop("_key", "_nth")
 
 

@@ -71,12 +71,12 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
 class Windows:
     """A block of benchmark windows: term numbers per word (-1 beyond a short one) and the item of each."""
 
-    def __init__(self, items: list, terms: list[list[bytes]], length: int, step: int):
+    def __init__(self, items: list, terms: list[list[bytes]], length: int):
         vocabulary: dict[bytes, int] = {}
         rows, owner = [], []
         for item, words in enumerate(terms):
             codes = [vocabulary.setdefault(w, len(vocabulary)) for w in words]
-            for at in range(0, max(1, len(codes) - length + 1), step):
+            for at in range(0, max(1, len(codes) - length + 1)):
                 window = codes[at : at + length]
                 rows.append(window + [-1] * (length - len(window)))
                 owner.append(item)
@@ -168,9 +168,8 @@ def search(
     """Matches of benchmark ``queries`` in an index: one row per indexed document.
 
     A phrase is any ``window`` consecutive words of an item (all words of a shorter one). A
-    proximity match is a stretch of ``window`` words of an item, the item being cut into
-    stretches side by side, whose words all lie within ``reach`` words of its rarest one, in
-    any order; ``reach`` None skips these. Columns: ``id``, ``n_words``, ``n_hit`` (words inside
+    proximity match is any such window whose words all lie within ``reach`` words of its rarest
+    one, in any order; ``reach`` None skips these. Columns: ``id``, ``n_words``, ``n_hit`` (words inside
     any phrase), ``spans`` (those words as [start, end) runs), ``items`` (ids of items with a
     phrase) and ``near_items`` (ids of items with a proximity match). Items without words never
     match, and an empty benchmark leaves every document without a hit.
@@ -185,9 +184,7 @@ def search(
     )
     parts = []
     for items, terms in query_blocks(queries, id_col, text_col):
-        sent = index.sparkSession.sparkContext.broadcast(
-            (Windows(items, terms, window, 1), Windows(items, terms, window, window))
-        )
+        sent = index.sparkSession.sparkContext.broadcast(Windows(items, terms, window))
         parts.append(index.mapInArrow(_searcher(sent, schema, reach), schema))
     found = reduce(DataFrame.unionByName, parts)
     if len(parts) > 1:
@@ -219,38 +216,34 @@ def _searcher(sent, schema: T.StructType, reach: int | None):
     item_type = to_arrow_type(schema["items"].dataType.elementType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases, stretches = sent.value
         for batch in batches:
             for n in range(batch.num_rows):
                 segment = {name: batch.column(name)[n].values for name in ("ids", "counts", "terms", "frequencies", "positions")}
-                yield _search_segment(segment, batch.column("segment")[n].as_py(), phrases, stretches, reach, item_type)
+                yield _search_segment(segment, batch.column("segment")[n].as_py(), sent.value, reach, item_type)
 
     return run
 
 
-def _search_segment(
-    segment: dict, number: str, phrases: Windows, stretches: Windows, reach: int | None, item_type: pa.DataType
-) -> pa.RecordBatch:
+def _search_segment(segment: dict, number: str, windows: Windows, reach: int | None, item_type: pa.DataType) -> pa.RecordBatch:
     counts = np.asarray(segment["counts"]).astype(np.int64)
     size, n_docs = int(counts.sum()), len(counts)
     owner = np.repeat(np.arange(n_docs), counts)
     edges = np.zeros(size + 1, np.int64)
     pairs, near = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
-    if size and len(phrases.terms):
-        postings = Postings(segment, phrases.vocabulary)
-        length = (phrases.terms >= 0).sum(axis=1)
-        for row, start in intersect(postings, phrases.terms, None):
+    if size and len(windows.terms):
+        postings = Postings(segment, windows.vocabulary)
+        length = (windows.terms >= 0).sum(axis=1)
+        for row, start in intersect(postings, windows.terms, None):
             end = start + length[row]
             # A phrase doesn't run from one document into the next.
             inside = (start >= 0) & (end <= size) & (owner[np.maximum(start, 0)] == owner[np.minimum(end, size) - 1])
             row, start, end = row[inside], start[inside], end[inside]
             edges += np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1)
-            pairs.append(np.unique(np.stack([owner[start], phrases.owner[row]], axis=1), axis=0))
+            pairs.append(np.unique(np.stack([owner[start], windows.owner[row]], axis=1), axis=0))
         if reach is not None:
-            postings = Postings(segment, stretches.vocabulary)
             text = (np.cumsum(counts) - counts)[owner], (np.cumsum(counts) - 1)[owner]
-            for row, position in intersect(postings, stretches.terms, reach, text):
-                near.append(np.unique(np.stack([owner[position], stretches.owner[row]], axis=1), axis=0))
+            for row, position in intersect(postings, windows.terms, reach, text):
+                near.append(np.unique(np.stack([owner[position], windows.owner[row]], axis=1), axis=0))
     hit = np.cumsum(edges[:-1]) > 0
     # Runs of hit words, cut where a document begins.
     first = np.zeros(size, bool)
@@ -263,7 +256,7 @@ def _search_segment(
         [pa.array((begins - base[of]).astype(np.int32)), pa.array((ends - base[of]).astype(np.int32))], names=["start", "end"]
     )
 
-    def items_of(parts: list[np.ndarray], windows: Windows) -> pa.Array:
+    def items_of(parts: list[np.ndarray]) -> pa.Array:
         both = np.unique(np.concatenate(parts), axis=0)
         names = pa.array([windows.items[i] for i in both[:, 1]], item_type)
         return ragged(names, np.bincount(both[:, 0], minlength=n_docs))
@@ -272,7 +265,7 @@ def _search_segment(
         [
             pa.array(np.full(n_docs, number)), pa.array(np.arange(n_docs, dtype=np.int32)), segment["ids"],
             pa.array(counts), ragged(spans, np.bincount(of, minlength=n_docs)),
-            items_of(pairs, phrases), items_of(near, stretches),
+            items_of(pairs), items_of(near),
         ],
         names=["segment", "row", "id", "n_words", "spans", "items", "near_items"],
     )

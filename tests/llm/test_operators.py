@@ -75,6 +75,14 @@ def test_phrase_blocks_and_proximity(spark, docs, monkeypatch):
     assert {r["id"] for r in found.collect() if r["near_items"]} == {1}
 
 
+def test_proximity_of_any_window(spark):
+    item = [f"w{k}" for k in range(25)]
+    texts = [(a, " ".join(reversed(item[a : a + 13]))) for a in range(13)] + [(50, " ".join(item[13:]))]
+    index = decontaminate.build_index(spark.createDataFrame(texts, "doc_id long, text string"), job_dir(spark, "token-index", fresh=True))
+    found = decontaminate.search(index, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r["id"]: (r["items"], r["near_items"]) for r in found} == {**{a: ([], [1]) for a in range(13)}, 50: ([], [])}
+
+
 def test_simhash_groups_equal_all_pairs(docs):
     prints = {}
     for doc_id, text, *_ in made_docs():

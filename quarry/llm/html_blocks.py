@@ -23,13 +23,14 @@ from pyspark.sql import types as T
 from quarry.llm.words import slices
 
 #: Elements whose text is not part of the visible page.
-HIDDEN = frozenset("head script style noscript template svg math textarea select option button iframe object canvas".split())
+HIDDEN = frozenset("title script style noscript template svg math textarea select option button iframe object canvas".split())
 #: Elements that stand inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold no text themselves. What stands in a head is hidden on its own, so a head without an end tag hides nothing else.
+VOID = frozenset("head area base br col embed hr img input link meta param source track wbr".split())
 #: Tags and names that mark the article, and those that mark the rest.
 ARTICLE = ("article", "main", "content", "post", "entry", "story", "body-text")
 OTHER = (
@@ -54,6 +55,8 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, tuple[str, ...]]] = []
         self.text: list[str] = []
         self.hidden: str | None = None
+        #: Elements opened inside a hidden option.
+        self.inside: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -62,10 +65,13 @@ class _Blocks(HTMLParser):
             self.blocks.append((tuple(n for _, names in self.open[-NEAREST:] for n in names), text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden == "option" and tag not in VOID:
+            # The next option ends this one.
+            self.inside = [] if tag == "option" else [*self.inside, tag]
         if self.hidden:
             return
         if tag in HIDDEN:
-            self.hidden = tag
+            self.hidden, self.inside = tag, []
         elif tag in INLINE:
             if tag == "br":
                 self.text.append(" ")
@@ -78,6 +84,12 @@ class _Blocks(HTMLParser):
                 self.open.append((tag, (tag, *named.replace("-", " ").replace("_", " ").split()[:6])))
 
     def handle_endtag(self, tag: str) -> None:
+        if self.hidden == "option" and tag != "option":
+            if tag in self.inside:
+                del self.inside[len(self.inside) - 1 - self.inside[::-1].index(tag) :]
+                return
+            # The end of the element around an option ends the option too.
+            self.hidden = None
         if self.hidden:
             self.hidden = None if tag == self.hidden else self.hidden
         elif tag not in INLINE:

@@ -220,6 +220,16 @@ def test_article_without_the_rest():
     assert [t for _, t in page("<p>a &amp; b\n<b>c</b><div>d</div>")] == ["a & b c", "d"]
 
 
+@pytest.mark.parametrize("html, want", [
+    ("<html><head><title>t</title><meta name=a><style>b</style><body><p>one</p>", ["one"]),
+    ("<head><title>t</title><p>one</p>", ["one"]),
+    ("<p>one</p><datalist><option>a<option><b>b</b></datalist><p>two</p>", ["one", "two"]),
+    ("<select><option>a<option>b</select><p>two</p>", ["two"]),
+])
+def test_end_tags_that_may_be_left_out(html, want):
+    assert [text for _, text in html_blocks.text_blocks(html)] == want
+
+
 def test_article_pages_end_to_end(spark):
     r = random.Random(7)
     text = lambda n: " ".join(r.choices(WORDS, k=n)).capitalize() + "."

@@ -10,6 +10,7 @@ and neighbours too.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from zlib import crc32
@@ -38,8 +39,12 @@ OTHER = (
     "promo", "related", "share", "social", "newsletter", "subscribe", "comment", "comments", "disqus", "breadcrumb", "pagination",
     "widget", "popup", "legal", "copyright",
 )
-#: Nearest containers that describe a block.
-NEAREST = 8
+#: Elements that a start tag ends, if they were opened inside the nearest of the elements named second.
+ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")), **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table"))), "tr": (("tr",), ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), ("table",))),
+}
 PATH, WORDS, HIDDEN_UNITS = 128, 32, 16
 INPUTS = PATH + WORDS + 3
 
@@ -52,7 +57,10 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        #: Open containers with the names of all around them, each once, the nearest last.
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        #: Where in ``open`` each tag stands.
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.text: list[str] = []
         self.hidden: str | None = None
         #: Elements opened inside a hidden option.
@@ -62,7 +70,15 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.blocks.append((tuple(n for _, names in self.open[-NEAREST:] for n in names), text))
+            self.blocks.append((self.open[-1][1] if self.open else (), text))
+
+    def last(self, tags: tuple[str, ...]) -> int:
+        """Where the innermost open container with one of these tags stands, or -1."""
+        return max(self.places[t][-1] if self.places[t] else -1 for t in tags)
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop()[0]].pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden == "option" and tag not in VOID:
@@ -79,9 +95,14 @@ class _Blocks(HTMLParser):
             self.flush()
             if tag not in VOID:
                 if self.open and self.open[-1][0] == "p":
-                    self.open.pop()
+                    self.close_from(len(self.open) - 1)
+                if tag in ENDS and (place := self.last(ENDS[tag][0])) > self.last(ENDS[tag][1]):
+                    self.close_from(place)
                 named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-                self.open.append((tag, (tag, *named.replace("-", " ").replace("_", " ").split()[:6])))
+                own = dict.fromkeys((tag, *named.replace("-", " ").replace("_", " ").split()))
+                around = self.open[-1][1] if self.open else ()
+                self.places[tag].append(len(self.open))
+                self.open.append((tag, (*(n for n in around if n not in own), *own)))
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden == "option" and tag != "option":
@@ -94,9 +115,8 @@ class _Blocks(HTMLParser):
             self.hidden = None if tag == self.hidden else self.hidden
         elif tag not in INLINE:
             self.flush()
-            depth = next((n for n in range(len(self.open), max(0, len(self.open) - 64), -1) if self.open[n - 1][0] == tag), 0)
-            if depth:
-                del self.open[depth - 1 :]
+            if (place := self.last((tag,))) >= 0:
+                self.close_from(place)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -113,11 +133,15 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def describe(blocks: list[Block]) -> np.ndarray:
-    """One row of inputs per block: hashed container names, hashed words, length and shape."""
+    """One row of inputs per block: hashed container names, far ones weaker, hashed words, length and shape."""
+    paths: dict[tuple[str, ...], np.ndarray] = {}
     x = np.zeros((len(blocks), INPUTS), np.float32)
     for n, (names, text) in enumerate(blocks):
-        for name in names:
-            x[n, crc32(name.encode()) % PATH] = 1
+        if names not in paths:
+            paths[names] = np.zeros(PATH, np.float32)
+            for far in range(len(names), 0, -1):
+                paths[names][crc32(names[-far].encode()) % PATH] = (1 + far / 16) ** -0.5
+        x[n, :PATH] = paths[names]
         words = text.split(" ")
         hashed = np.bincount([crc32(w.lower().encode()) % WORDS for w in words], minlength=WORDS)
         x[n, PATH : PATH + WORDS] = hashed / np.sqrt((hashed**2).sum())

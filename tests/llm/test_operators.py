@@ -230,6 +230,15 @@ def test_end_tags_that_may_be_left_out(html, want):
     assert [text for _, text in html_blocks.text_blocks(html)] == want
 
 
+def test_far_containers_describe_a_block():
+    deep = lambda tag: f"<{tag} class='a b c d e f g content'>" + "<div class='x y'>" * 100 + "<ul><li class=menu>one<li>two</ul>" + "</div>" * 100 + f"</{tag}>three"
+    (_, (near, _), (after, _)) = blocks = html_blocks.text_blocks(deep("article"))
+    assert [t for _, t in blocks] == ["one", "two", "three"] and after == ()
+    assert "article" in near and "content" in near and "menu" not in near and html_blocks.known_label(near) == 1
+    other = html_blocks.text_blocks(deep("nav"))
+    assert (html_blocks.describe(blocks)[1] != html_blocks.describe(other)[1]).any()
+
+
 def test_article_pages_end_to_end(spark):
     r = random.Random(7)
     text = lambda n: " ".join(r.choices(WORDS, k=n)).capitalize() + "."

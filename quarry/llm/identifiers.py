@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.words import ragged, slices, text_bytes
-from quarry.session import checkpoint
+from quarry.session import checkpoint, job_dir
 
 #: Kinds in the order that ties on a start are sorted by.
 KINDS = ("email", "ip", "card", "phone")
@@ -36,6 +36,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TELLTALE = np.isin(np.arange(256), [*range(48, 58), 64])
 
 Span = tuple[str, int, int]
+SPAN = T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType())
 
 
 def _digits(text: str) -> list[int]:
@@ -148,46 +149,67 @@ def score_patterns(graph: DataFrame, rounds: int = 3, doubt: float = 2.0) -> Dat
     return patterns
 
 
-def reliable_patterns(patterns: DataFrame, confidence: float = 0.8, support: int = 10, one_in: int = 100_000) -> dict[str, tuple[float, str]]:
-    """The patterns to search with: pattern -> (confidence, kind).
+def reliable_patterns(patterns: DataFrame, confidence: float = 0.8, support: int = 10) -> DataFrame:
+    """The patterns to search with, each once: ``pattern`` and ``best``, its highest confidence with the kind."""
+    kept = patterns.where((F.col("confidence") >= confidence) & (F.col("support") >= support))
+    return kept.groupBy("pattern").agg(F.max(F.struct("confidence", "kind")).alias("best"))
 
-    A pattern needs ``support`` occurrences and one in ``one_in`` of all. The second bound holds
-    the table to ``one_in`` patterns at any size of the corpus.
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table written to the shared folder, so that Spark knows its size and sends a small one to all tasks of a join."""
+    path = job_dir(table.sparkSession, "identifiers", fresh=True)
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def learn(docs: DataFrame, text_col: str = "text") -> DataFrame | dict:
+    """Reliable context patterns of a corpus; an empty dict when it has none."""
+    patterns = stored(reliable_patterns(score_patterns(pattern_instances(docs, text_col))))
+    return {} if patterns.isEmpty() else patterns
+
+
+def with_context_spans(docs: DataFrame, patterns: DataFrame | dict, text_col: str) -> DataFrame:
+    """Adds ``_more``: the spans that ``patterns`` find in each text, null where there are none.
+
+    Words that may be identifiers are joined with the patterns, which can be any number, and the
+    spans with the documents by a digest of the text.
     """
-    total = patterns.agg(F.sum("support")).first()[0] or 0
-    kept = patterns.where((F.col("confidence") >= confidence) & (F.col("support") >= max(support, total / one_in)))
-    best: dict[str, tuple[float, str]] = {}
-    for row in kept.select("pattern", "confidence", "kind").toLocalIterator():
-        best[row[0]] = max(best.get(row[0], (0.0, "")), (row[1], row[2]))
-    return best
+    if isinstance(patterns, dict):
+        return docs.withColumn("_more", F.lit(None).cast(T.ArrayType(SPAN)))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                part = part.filter(pa.array(_with_telltale(part)))
+                rows = [
+                    (digest, s, e, pattern)
+                    for digest, text in dict(zip(part.column("digest").to_pylist(), part.column("text").to_pylist())).items()
+                    for kind, s, e, around in contexts(text, fixed_spans(text))
+                    if kind is None
+                    for pattern in around
+                ]
+                types = {"digest": pa.string(), "start": pa.int32(), "end": pa.int32(), "pattern": pa.string()}
+                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types.values())], names=list(types))
 
-def learn(docs: DataFrame, text_col: str = "text") -> dict[str, tuple[float, str]]:
-    """Reliable context patterns of a corpus; empty when it has no fixed-format data."""
-    return reliable_patterns(score_patterns(pattern_instances(docs, text_col)))
+    text = F.col(f"`{text_col}`")
+    words = docs.select(F.md5(text).alias("digest"), text.alias("text")).mapInArrow(run, "digest string, start int, end int, pattern string")
+    best = words.join(patterns, "pattern").groupBy("digest", "start", "end").agg(F.max("best")["kind"].alias("kind"))
+    more = stored(best.groupBy(F.col("digest").alias("_digest")).agg(F.collect_list(F.struct("kind", "start", "end")).alias("_more")))
+    return docs.join(more, F.md5(text) == F.col("_digest"), "left").drop("_digest")
 
 
-def all_spans(text: str, patterns: dict[str, tuple[float, str]]) -> tuple[list[Span], list[Span]]:
+def all_spans(text: str, more: list[dict] | None) -> tuple[list[Span], list[Span]]:
     """Fixed-format spans, and these with the spans that context adds."""
     fixed = fixed_spans(text)
-    if not patterns:
-        return fixed, fixed
-    more = []
-    for kind, s, e, around in contexts(text, fixed):
-        best = max((patterns[p] for p in around if p in patterns), default=None) if kind is None else None
-        if best:
-            more.append((best[1], s, e))
-    return fixed, sorted(fixed + more, key=lambda s: (s[1], KINDS.index(s[0])))
+    return fixed, sorted(fixed + [(s["kind"], s["start"], s["end"]) for s in more or ()], key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def find(docs: DataFrame, patterns: dict[str, tuple[float, str]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find(docs: DataFrame, patterns: DataFrame | dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``fixed`` and ``spans`` (fixed ones and those found by context) per document.
 
     Spans have kind, start and end in code points, end exclusive. Null texts have none.
     """
-    span = T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType())
-    schema = T.StructType().add("id", docs.schema[id_col].dataType).add("fixed", T.ArrayType(span)).add("spans", T.ArrayType(span))
-    sent = docs.sparkSession.sparkContext.broadcast(patterns)
+    schema = T.StructType().add("id", docs.schema[id_col].dataType).add("fixed", T.ArrayType(SPAN)).add("spans", T.ArrayType(SPAN))
 
     def column(lists: list[list[Span]]) -> pa.Array:
         flat = [s for spans in lists for s in spans]
@@ -199,12 +221,13 @@ def find(docs: DataFrame, patterns: dict[str, tuple[float, str]], id_col: str =
             for part in slices(batch, "text"):
                 found: list[tuple[list[Span], list[Span]]] = [([], [])] * part.num_rows
                 for n in np.flatnonzero(_with_telltale(part)):
-                    found[n] = all_spans(part.column("text")[n].as_py(), sent.value)
+                    found[n] = all_spans(part.column("text")[n].as_py(), part.column("_more")[n].as_py())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), column([f[0] for f in found]), column([f[1] for f in found])], names=["id", "fixed", "spans"]
                 )
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
+    thin = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return with_context_spans(thin, patterns, "text").mapInArrow(run, schema)
 
 
 def redact_text(text: str, spans: list[Span]) -> str:
@@ -217,18 +240,20 @@ def redact_text(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[at:]])
 
 
-def redact(docs: DataFrame, patterns: dict[str, tuple[float, str]], text_col: str = "text") -> DataFrame:
+def redact(docs: DataFrame, patterns: DataFrame | dict, text_col: str = "text") -> DataFrame:
     """The documents with personal data replaced by its kind, all else as it was."""
-    sent = docs.sparkSession.sparkContext.broadcast(patterns)
+    docs_columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text_col)
             for part in slices(batch, text_col):
                 texts, rows = part.column(at), np.flatnonzero(_with_telltale(part.select([at]).rename_columns(["text"])))
-                new = [redact_text(t, all_spans(t, sent.value)[1]) for t in texts.take(pa.array(rows)).to_pylist()]
+                found = part.select([at, part.num_columns - 1]).take(pa.array(rows))
+                new = [redact_text(t, all_spans(t, more)[1]) for t, more in zip(*(c.to_pylist() for c in found.columns))]
                 mask = np.zeros(part.num_rows, bool)
                 mask[rows] = True
-                yield part.set_column(at, part.schema.field(at), pc.replace_with_mask(texts, pa.array(mask), pa.array(new, texts.type)))
+                new_texts = pc.replace_with_mask(texts, pa.array(mask), pa.array(new, texts.type))
+                yield part.set_column(at, part.schema.field(at), new_texts).select(docs_columns)
 
-    return docs.mapInArrow(run, docs.schema)
+    return with_context_spans(docs, patterns, text_col).mapInArrow(run, docs.schema)

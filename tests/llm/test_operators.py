@@ -160,6 +160,19 @@ def test_fixed_personal_data_and_contexts(spark):
     assert identifiers.learn(texts.where("false")) == {}
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    scored = [("call _", "phone", 10, 0.9), ("call _", "card", 10, 0.85), ("few _", "phone", 9, 0.9), ("doubtful _", "phone", 50, 0.7), ("mail _", "email", 5_000_000, 0.9)]
+    table = spark.createDataFrame(scored, "pattern string, kind string, support long, confidence double")
+    patterns = identifiers.reliable_patterns(table)
+    assert {r["pattern"]: r["best"]["kind"] for r in patterns.collect()} == {"call _": "phone", "mail _": "email"}
+    # The numbers are made up for the test.
+    rows = [(1, "é call 60955577 or few 60955578"), (2, "é call 60955577 or few 60955578"), (None, "doubtful 60955579"), (4, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["id"]: [tuple(s) for s in r["spans"]] for r in identifiers.find(texts, patterns).collect()}
+    assert got == {1: [("phone", 7, 15)], 2: [("phone", 7, 15)], None: [], 4: []}
+    assert {r["text"] for r in identifiers.redact(texts, patterns).collect()} == {"é call [PHONE] or few 60955578", "doubtful 60955579", None}
+
+
 def test_learned_credential_formats(spark):
     # All credentials here are made up for the test.
     r = random.Random(5)

@@ -19,11 +19,15 @@ def intervals(log: DataFrame) -> DataFrame:
     ``log`` has ``entry`` (a domain, or a domain with the start of a path, such as ``example.com/shop``),
     ``verdict`` (null: taken off the list) and ``listed_at``. Of several rows of an entry at one
     time, the verdict last in the alphabet counts, any before none. Rows without entry or time
-    are ignored; rows that repeat what is already so open no new interval.
+    are ignored; rows that repeat what is already so open no new interval. Upper and lower case
+    are the same in a domain, not in a path.
     """
+    written = F.regexp_replace(F.trim("entry"), r"/+$", "")
+    domain = F.substring_index(written, "/", 1)
+    entry = F.concat(F.lower(domain), F.substr(written, F.length(domain) + 1))
     changes = (
         log.where("entry is not null and listed_at is not null")
-        .select(F.regexp_replace(F.lower(F.trim("entry")), r"/+$", "").alias("entry"), "verdict", "listed_at")
+        .select(entry.alias("entry"), "verdict", "listed_at")
         .groupBy("entry", "listed_at").agg(F.max("verdict").alias("verdict"))
     )
     order = Window.partitionBy("entry").orderBy("listed_at")

@@ -279,6 +279,14 @@ def test_list_as_of_fetch_time(spark):
     assert url_filter.judge(captures, log.where("false")).where("verdict is null").count() == len(rows)
 
 
+def test_listed_paths_keep_their_case(spark):
+    log = spark.createDataFrame([("Example.com/Shop/", "block", 1), ("EXAMPLE.org", "block", 1)], "entry string, verdict string, listed_at int")
+    urls = ["http://example.com/Shop/1", "http://EXAMPLE.com/Shop", "http://example.com/shop", "http://example.org/A"]
+    captures = spark.createDataFrame([(u, 2) for u in urls], "url string, fetched_at int")
+    got = {r["url"]: r["entry"] for r in url_filter.judge(captures, log).collect()}
+    assert got == dict(zip(urls, ["example.com/Shop", "example.com/Shop", None, "example.org"]))
+
+
 def test_revisits_take_latest_earlier_response(spark):
     head = lambda **kv: [(k.replace("_", "-"), v) for k, v in kv.items()]
     rows = [

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import credentials, decontaminate, fertility, html_blocks, identifiers, mixing, quality, simhash
+from quarry.llm import (
+    alignment, credentials, decontaminate, fertility, html_blocks, identifiers, mixing, quality, ranked_search, simhash,
+    token_counts,
+)
 from quarry.session import checkpoint, job_dir, read_table
 
 
@@ -107,3 +110,28 @@ def article_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
     found = html_blocks.main_text(pages, html_blocks.train(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document how its tokens under two vocabularies line up, and how usual its linked pairs are in the corpus.
+
+    ``groups_sha256`` digests the groups of ids between common token ends; it is empty for a document without tokens.
+    """
+    written = alignment.write_runs(read_table(spark, base_dir, "documents"), job_dir(spark, "token-runs", fresh=True), digest=True)
+    found = alignment.credit(written, alignment.count_pairs(written))
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), F.col("n_links").alias("n_groups"),
+        "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by weighted terms."""
+    index = ranked_search.build_index(read_table(spark, base_dir, "documents"), job_dir(spark, "term-index", fresh=True))
+    found = ranked_search.search(index, read_table(spark, base_dir, "benchmark"), k=10)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def token_counts_of_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document its size in bytes and tokens, and whether it has more than 2,048 tokens."""
+    return token_counts.count_tokens(read_table(spark, base_dir, "documents"), limit=2048).withColumnRenamed("id", "doc_id")

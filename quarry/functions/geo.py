@@ -92,3 +92,28 @@ def geohash(lat: str | Column, lng: str | Column, precision: int = 4) -> Column:
         & lat_c.between(-90.0, 90.0) & lng_c.between(-180.0, 180.0)
     )
     return F.when(valid, F.concat(*chars))
+
+
+def geohash_center(code: str | Column, precision: int = 4) -> tuple[Column, Column]:
+    """Latitude and longitude of the middle of a geohash cell; null for text that is no cell of this precision."""
+    c = _col(code)
+    digits = [F.instr(F.lit(GEOHASH_ALPHABET), F.substr(c, F.lit(k + 1), F.lit(1))).cast("long") - 1 for k in range(precision)]
+    valid = c.rlike(f"^[{GEOHASH_ALPHABET}]{{{precision}}}$") & (F.length(c) == precision)
+    axes = {0: [], 1: []}
+    for j in range(5 * precision):
+        axes[j % 2].append(F.shiftright(digits[j // 5], 4 - j % 5).bitwiseAND(F.lit(1)))
+    middle = []
+    for bits, low, size in ((axes[1], -90.0, 180.0), (axes[0], -180.0, 360.0)):
+        index = reduce(lambda a, b: a * 2 + b, bits)
+        middle.append(F.when(valid, (index + 0.5) / F.lit(float(1 << len(bits))) * size + low))
+    return middle[0], middle[1]
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance of two points on a sphere of radius 6371 km (haversine)."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), F.lit(2))
+    h = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lng1, lng2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint
+
 
 def group_diff(
     df: DataFrame,
@@ -52,3 +56,23 @@ def top_k_per_group(
     candidates = df.withColumn("_r", F.row_number().over(inner)).where(F.col("_r") <= k).drop("_r")
     outer = Window.partitionBy(*group).orderBy(*order)
     return candidates.withColumn(rank_col, F.row_number().over(outer).cast("int")).where(F.col(rank_col) <= k)
+
+
+def rank_in_ranges(df: DataFrame, group: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Each row's place in its group under ``order``, from 1, without sorting a group in one task.
+
+    Rows are dealt into value ranges. The row count of each range and group (a table of at most
+    partitions x groups rows) says how many rows come before it, and places are numbered inside the ranges.
+    ``df`` should be stored or checkpointed: it is read more than once.
+    """
+    ranged = df.repartitionByRange(*[F.col(g) for g in group], *order).withColumn("_range", F.spark_partition_id())
+    ranged = checkpoint(ranged)
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*group, "_range"]
+    offsets = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(c).alias(f"_k{n}") for n, c in enumerate(keys)], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_k{n}")) for n, c in enumerate(keys)])
+    placed = ranged.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).join(offsets, same)
+    rank = (F.col("_before") + F.col("_place")).cast("int")
+    return placed.withColumn(rank_col, rank).drop("_place", "_before", "_range", *[f"_k{n}" for n in range(len(keys))])

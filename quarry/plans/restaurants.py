@@ -9,16 +9,19 @@ the left join so restaurants are never multiplied.
 from __future__ import annotations
 
 import os
+from itertools import product
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.geo import GEOHASH_ALPHABET, coordinate_status, geohash, parse_coordinate
+from quarry.functions.geo import (
+    GEOHASH_ALPHABET, coordinate_status, geohash, geohash_center, great_circle_km, parse_coordinate,
+)
 from quarry.operators.dedup import pick_per_key
 from quarry.plans import weather as weather_plans
-from quarry.session import job_dir, read_table
+from quarry.session import checkpoint, job_dir, read_table
 from quarry.sources.tables import read_restaurants
 
 REPLY_SCHEMA = T.StructType(
@@ -287,19 +290,14 @@ ETL_COLUMNS = [
 CELLS_AT_PRECISION_4 = 32**4
 
 
-def enrich_restaurants(restaurants: DataFrame, replies: DataFrame, weather: DataFrame) -> DataFrame:
-    """Merged restaurants with best coordinates, their source, geohash and one weather summary per cell.
-
-    The cell summary has at most 32**4 rows at precision 4 (about a million small rows), a
-    bound fixed by the precision rather than by the data, so it is broadcast and the
-    restaurant side is never shuffled for the weather join.
-    """
+def locate_restaurants(restaurants: DataFrame, replies: DataFrame) -> DataFrame:
+    """Merged restaurants with best coordinates, where these come from, and their geohash."""
     merged = merge_restaurants(restaurants)
     best = best_reply_per_name(parse_replies(replies)).toDF("query", "g_lat", "g_lng")
     given = F.col("status") == "ok"
     lat = F.when(given, parse_coordinate("latitude")).otherwise(F.col("g_lat"))
     lng = F.when(given, parse_coordinate("longitude")).otherwise(F.col("g_lng"))
-    located = (
+    return (
         merged.join(best, ~given & (F.col("name") == F.col("query")), "left")
         .select("restaurant_id", "name", "status", lat.alias("latitude"), lng.alias("longitude"))
         .withColumn(
@@ -308,6 +306,16 @@ def enrich_restaurants(restaurants: DataFrame, replies: DataFrame, weather: Data
         )
         .withColumn("geohash", geohash("latitude", "longitude", 4))
     )
+
+
+def enrich_restaurants(restaurants: DataFrame, replies: DataFrame, weather: DataFrame) -> DataFrame:
+    """Merged restaurants with best coordinates, their source, geohash and one weather summary per cell.
+
+    The cell summary has at most 32**4 rows at precision 4 (about a million small rows), a
+    bound fixed by the precision rather than by the data, so it is broadcast and the
+    restaurant side is never shuffled for the weather join.
+    """
+    located = locate_restaurants(restaurants, replies)
     cells = weather_plans.cell_summary(weather).select("geohash", *weather_plans.MEASURES)
     return located.join(F.broadcast(cells), "geohash", "left").select(*ETL_COLUMNS)
 
@@ -400,3 +408,105 @@ SELECT g.restaurant_id, g.name, g.latitude, g.longitude, g.location_source, g.ge
        c.temperature, c.precipitation, c.wind_speed
 FROM g LEFT JOIN c ON g.geohash = c.geohash
 """
+
+
+# ---------------------------------------------------------------- weather from the nearest cell
+
+# Side lengths of search cubes around the unit sphere, as powers of two; the shortest is about 100 km on the ground.
+CUBE_SIDES = range(-6, 2)
+# No restaurant is farther than this from the middle of its cell: half the diagonal of a cell at the equator.
+CELL_RADIUS_KM = 22.0
+TIE_KM = 0.001
+
+
+def _cubes(side: Column, reach: int) -> Column:
+    """The cube of that side a cell's middle lies in, and with ``reach`` 1 all its neighbours."""
+    lat, lng = F.radians("lat"), F.radians("lng")
+    axes = [F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)]
+    places = [F.floor(a / side).cast("int") for a in axes]
+    steps = [F.struct(*[F.lit(d).alias(n) for d, n in zip(step, "xyz")]) for step in product(range(-reach, reach + 1), repeat=3)]
+    return F.transform(F.array(*steps), lambda s: F.struct(*[(p + s[n]).alias(n) for p, n in zip(places, "xyz")]))
+
+
+def nearby_cells(cells: DataFrame, known: DataFrame) -> DataFrame:
+    """For each of ``cells`` the ``known`` cells that can be nearest to any point in it: ``geohash`` and ``near``.
+
+    Both tables have one row per cell (``geohash``, ``lat``, ``lng``). The smallest cube size at which a cell has a
+    known cell beside it bounds its distance to the nearest one, so only known cells within cubes four times as
+    large are compared. ``near`` keeps those within the nearest distance plus the cell's own width, a thin ring.
+    """
+    sides = F.array(*[F.lit(float(2**e)) for e in CUBE_SIDES])
+    occupied = known.select(F.explode(sides).alias("side"), "lat", "lng").select("side", F.explode(_cubes(F.col("side"), 0)).alias("cube")).distinct()
+    around = cells.select("geohash", F.explode(sides).alias("side"), "lat", "lng").select("geohash", "side", F.explode(_cubes(F.col("side"), 1)).alias("cube"))
+    found = around.join(occupied, ["side", "cube"]).groupBy("geohash").agg((4 * F.min("side")).alias("side"))
+    wide = cells.join(found, "geohash").select("geohash", "lat", "lng", "side", F.explode(_cubes(F.col("side"), 1)).alias("cube"))
+    wider = F.transform(sides, lambda s: 4 * s)
+    there = known.select(F.col("geohash").alias("code"), F.explode(wider).alias("side"), "lat", "lng").select(
+        "code", F.col("lat").alias("k_lat"), F.col("lng").alias("k_lng"), "side", F.explode(_cubes(F.col("side"), 0)).alias("cube")
+    )
+    pairs = wide.join(there, ["side", "cube"]).withColumn("km", great_circle_km(F.col("lat"), F.col("lng"), F.col("k_lat"), F.col("k_lng")))
+    nearest = pairs.groupBy("geohash").agg(F.min("km").alias("least"))
+    ring = pairs.join(nearest, "geohash").where(F.col("km") <= F.col("least") + 2 * CELL_RADIUS_KM + TIE_KM)
+    return ring.groupBy("geohash").agg(F.collect_list(F.struct("code", F.col("k_lat").alias("lat"), F.col("k_lng").alias("lng"))).alias("near"))
+
+
+def nearest_weather(restaurants: DataFrame, replies: DataFrame, weather: DataFrame) -> DataFrame:
+    """Located restaurants with the weather of their own cell, or of the nearest cell with readings if theirs has none.
+
+    The search runs once per cell without readings, not per restaurant; each restaurant then compares the few
+    cells found for its own. Cells less than a metre farther than the nearest tie with it, and the smallest geohash wins.
+    """
+    located = locate_restaurants(restaurants, replies).where(F.col("geohash").isNotNull())
+    lat, lng = geohash_center("geohash")
+    known = checkpoint(weather_plans.cell_summary(weather).select("geohash", lat.alias("lat"), lng.alias("lng"), *weather_plans.MEASURES))
+    empty = located.select("geohash").distinct().join(known, "geohash", "left_anti").select("geohash", lat.alias("lat"), lng.alias("lng"))
+    near = nearby_cells(checkpoint(empty), known.where(F.col("lat").isNotNull()).select("geohash", "lat", "lng"))
+    away = lambda c: great_circle_km(F.col("latitude"), F.col("longitude"), c["lat"], c["lng"])
+    measured = F.transform("near", lambda c: F.struct(c["code"].alias("code"), away(c).alias("km")))
+    least = F.array_min(F.transform(F.col("measured"), lambda c: c["km"]))
+    tied = F.transform(F.filter("measured", lambda c: c["km"] < least + TIE_KM), lambda c: c["code"])
+    chosen = located.join(near, "geohash", "left").withColumn("measured", measured).select(
+        "restaurant_id", F.col("geohash").alias("own"), "latitude", "longitude",
+        F.when(F.col("near").isNull(), F.col("geohash")).otherwise(F.array_min(tied)).alias("geohash"),
+    )
+    # At most one row per cell of this precision, so the summary is broadcast.
+    out = chosen.join(F.broadcast(known), "geohash")
+    distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lng"))
+    return out.select(
+        "restaurant_id", F.col("own").alias("geohash"), F.col("geohash").alias("weather_geohash"), distance.alias("distance_km"),
+        *weather_plans.MEASURES,
+    )
+
+
+def restaurant_nearest_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather for every located restaurant, from the nearest cell that has readings where its own has none."""
+    return nearest_weather(
+        read_restaurants(spark, base_dir), read_table(spark, base_dir, "geocoder_replies"), read_table(spark, base_dir, "weather")
+    )
+
+
+def _digit_sql(code: str, k: int) -> str:
+    return f"(instr('{GEOHASH_ALPHABET}', substr({code}, {k + 1}, 1)) - 1)"
+
+
+def _centre_sql(code: str, odd: int, low: float, size: float) -> str:
+    """Middle of a 4-character cell on one axis as a DuckDB expression; longitude has the even bits."""
+    bits = [f"(({_digit_sql(code, j // 5)} >> {4 - j % 5}) & 1) * {1 << (9 - j // 2)}" for j in range(20) if j % 2 == odd]
+    return f"(({' + '.join(bits)} + 0.5) / 1024 * {size} + ({low}))"
+
+
+RESTAURANT_NEAREST_WEATHER_SQL = f"""
+WITH e AS ({RESTAURANT_WEATHER_ETL_SQL}),
+r AS (SELECT DISTINCT ON (station_id, observed_at) * FROM weather),
+c AS (SELECT geohash AS code, avg(temperature) AS t, avg(precipitation) AS p, avg(wind_speed) AS w,
+             {_centre_sql('geohash', 1, -90.0, 180.0)} AS lat, {_centre_sql('geohash', 0, -180.0, 360.0)} AS lng
+      FROM r GROUP BY geohash),
+d AS (SELECT e.restaurant_id, e.geohash, c.*, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - latitude) / 2), 2)
+               + cos(radians(latitude)) * cos(radians(lat)) * pow(sin(radians(lng - longitude) / 2), 2)))) AS km,
+             e.geohash IN (SELECT code FROM c) AS own
+      FROM e JOIN c ON e.geohash IS NOT NULL),
+m AS (SELECT *, min(km) OVER (PARTITION BY restaurant_id) AS least FROM d WHERE NOT own OR code = geohash)
+SELECT DISTINCT ON (restaurant_id) restaurant_id, geohash, code AS weather_geohash, km AS distance_km,
+       t AS temperature, p AS precipitation, w AS wind_speed
+FROM m WHERE km < least + 0.001 ORDER BY restaurant_id, code
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import TOKEN_2PLUS, duck_str, message_clean_duck, message_clean_sql, sql_str
@@ -107,3 +107,48 @@ t AS (SELECT reviewId, unnest(regexp_extract_all(lower(content), {duck_str('(' +
       FROM r WHERE content IS NOT NULL)
 SELECT reviewId, term, count(*)::INTEGER AS count FROM t GROUP BY ALL
 """
+
+
+def version_order(version: Column) -> Column:
+    """Sort key of a dotted version: its numbers in turn, of any length, without zeros at the end.
+
+    A number is compared by its digits' count and then its digits, leading zeros removed.
+    """
+    digits = F.transform(F.split(version, "[.]"), lambda part: F.regexp_replace(part, "^0+", ""))
+    numbers = F.transform(digits, lambda part: F.struct(F.length(part).alias("size"), part.alias("digits")))
+    # The last number that isn't zero ends the key, so that 2.9 and 2.9.0 are equal.
+    used = F.array_max(F.transform(numbers, lambda n, at: F.when(n["size"] > 0, at + 1).otherwise(0)))
+    return F.slice(numbers, F.lit(1), used)
+
+
+def version_scores(rv: DataFrame) -> DataFrame:
+    """Mean score of every app version and its change from the app's version before.
+
+    Reviews whose version is null or not numbers joined by dots are left out. Reviews are reduced to one row per
+    version before versions are put in order.
+    """
+    numbered = rv.where(F.col("reviewCreatedVersion").rlike(r"\A[0-9]+([.][0-9]+)*\z"))
+    per_version = numbered.groupBy("appId", F.col("reviewCreatedVersion").alias("version")).agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.avg("score").alias("mean_score")
+    )
+    before = Window.partitionBy("appId").orderBy(version_order(F.col("version")), "version")
+    return per_version.select(
+        "appId", "version", "n", "mean_score", F.lag("version").over(before).alias("previous_version"),
+        (F.col("mean_score") - F.lag("mean_score").over(before)).alias("score_change"),
+    )
+
+
+def review_version_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean review score per app version and its change from the version before, to find releases users liked less."""
+    return version_scores(reviews(spark, base_dir))
+
+
+REVIEW_VERSION_SCORES_SQL = f"""
+WITH {DEDUP_REVIEWS_CTE},
+v AS (SELECT appId, reviewCreatedVersion AS version, count(*)::BIGINT AS n, avg(score) AS mean_score,
+             list_transform(string_split(reviewCreatedVersion, '.'), lambda x: x::HUGEINT) AS numbers
+      FROM r WHERE regexp_full_match(reviewCreatedVersion, '[0-9]+([.][0-9]+)*') GROUP BY ALL),
+k AS (SELECT *, list_concat(numbers, list_transform(range(20 - len(numbers)), lambda x: 0::HUGEINT)) AS k FROM v)
+SELECT appId, version, n, mean_score, lag(version) OVER w AS previous_version, mean_score - lag(mean_score) OVER w AS score_change
+FROM k WINDOW w AS (PARTITION BY appId ORDER BY k, version)
+"""

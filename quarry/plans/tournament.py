@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import job_dir, read_table
+from quarry.operators.models import fit_partitions
+from quarry.session import checkpoint, job_dir, read_table
 
 
 def team_games(games: DataFrame) -> DataFrame:
@@ -197,15 +200,110 @@ FROM g JOIN s sl ON sl.season = g.Season AND sl.team_id = least(WTeamID, LTeamID
        LEFT JOIN wr rl ON rl.team_id = least(WTeamID, LTeamID) LEFT JOIN wr rh ON rh.team_id = greatest(WTeamID, LTeamID)
 """
 
+
+def result_patterns(games: DataFrame, length: int = 3) -> DataFrame:
+    """How often each run of ``length`` successive results (W or L) occurs per season and team, tournament games left out.
+
+    Results are in order of the day; of several on one day, losses come first. Each team's season is one small
+    sorted group.
+    """
+    played = games.where(~F.col("is_tourney")).dropDuplicates()
+    side = lambda team, letter: F.struct(F.col(team).alias("team_id"), F.lit(letter).alias("letter"))
+    results = played.select(
+        F.col("Season").alias("season"), "DayNum", F.explode(F.array(side("WTeamID", "W"), side("LTeamID", "L"))).alias("r")
+    ).select("season", "DayNum", "r.team_id", "r.letter")
+    order = Window.partitionBy("season", "team_id").orderBy("DayNum", "letter")
+    letters = [F.lag("letter", back).over(order) for back in range(length - 1, 0, -1)]
+    runs = results.select("season", "team_id", F.concat(*letters, F.col("letter")).alias("pattern")).where(F.col("pattern").isNotNull())
+    return runs.groupBy("season", "team_id", "pattern").agg(F.count(F.lit(1)).cast("long").alias("count"))
+
+
+def team_result_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of three successive results per team and season, as form features for the forecast."""
+    return result_patterns(read_table(spark, base_dir, "game_results"))
+
+
+TEAM_RESULT_PATTERNS_SQL = """
+WITH g AS (SELECT DISTINCT * FROM game_results WHERE NOT is_tourney),
+r AS (SELECT Season AS season, WTeamID AS team_id, DayNum, 'W' AS x FROM g UNION ALL SELECT Season, LTeamID, DayNum, 'L' FROM g),
+p AS (SELECT season, team_id, lag(x, 2) OVER w || lag(x) OVER w || x AS pattern
+      FROM r WINDOW w AS (PARTITION BY season, team_id ORDER BY DayNum, x))
+SELECT season, team_id, pattern, count(*)::BIGINT AS count FROM p WHERE pattern IS NOT NULL GROUP BY ALL
+"""
+
+
+def season_margins(games: DataFrame) -> DataFrame:
+    """Mean of points scored minus points conceded per season and team, tournament games left out."""
+    played = games.where(~F.col("is_tourney")).dropDuplicates()
+    margin = F.col("WScore") - F.col("LScore")
+    side = lambda team, m: F.struct(F.col(team).alias("team_id"), m.alias("margin"))
+    both = played.select(F.col("Season").alias("season"), F.explode(F.array(side("WTeamID", margin), side("LTeamID", -margin))).alias("s"))
+    return both.groupBy("season", "s.team_id").agg(F.avg("s.margin").alias("value"))
+
+
+def with_difference(rows: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Adds ``name``: the low team's ``value`` of that season minus the high team's, null if either has none."""
+    for team in ("low_team", "high_team"):
+        side = values.select("season", F.col("team_id").alias(team), F.col("value").alias(f"_{team}"))
+        rows = rows.join(side, ["season", team], "left")
+    return rows.withColumn(name, F.col("_low_team") - F.col("_high_team")).drop("_low_team", "_high_team")
+
+
+CANDIDATES = ["seed_diff", "win_ratio_diff", "mean_rank_diff", "margin_diff"]
+
+
+def feature_correlations(games: DataFrame, seeds: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Pearson correlation of each candidate feature with the outcome of past tournament games, greatest first."""
+    ranks = rankings.groupBy("season", "team_id").agg(F.avg("ordinal_rank").alias("value"))
+    rows = with_difference(training_rows(games, seeds), ranks, "mean_rank_diff")
+    rows = with_difference(rows, season_margins(games), "margin_diff")
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in CANDIDATES])
+    long = rows.select(F.explode(values).alias("v"), F.col("label").cast("double").alias("y")).select("v.feature", "v.x", "y")
+    r = F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x")) * F.sqrt(F.regr_syy("y", "x")))
+    found = long.groupBy("feature").agg(r.alias("r"), F.count("x").cast("long").alias("n"))
+    # Rounding can take a perfect correlation past 1; greatest and least alone would turn a null into a number.
+    found = found.withColumn("r", F.when(F.col("r").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r"))))
+    # One row per feature.
+    order = Window.orderBy(F.desc_nulls_last("r"), "feature")
+    return found.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def matchup_feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate features of the tournament forecast ranked by their correlation with the outcome."""
+    return feature_correlations(*[read_table(spark, base_dir, t) for t in ("game_results", "team_seeds", "team_rankings")])
+
+
+MATCHUP_FEATURE_CORRELATIONS_SQL = f"""
+WITH t AS ({TOURNAMENT_TRAINING_ROWS_SQL}),
+k AS (SELECT season, team_id, avg(ordinal_rank) AS v FROM team_rankings GROUP BY ALL),
+d AS (SELECT DISTINCT * FROM game_results WHERE NOT is_tourney),
+s AS (SELECT Season AS season, WTeamID AS team_id, WScore - LScore AS m FROM d UNION ALL SELECT Season, LTeamID, LScore - WScore FROM d),
+m AS (SELECT season, team_id, avg(m) AS v FROM s GROUP BY ALL),
+f AS (SELECT t.*, kl.v - kh.v AS mean_rank_diff, ml.v - mh.v AS margin_diff FROM t
+      LEFT JOIN k kl ON kl.season = t.season AND kl.team_id = low_team LEFT JOIN k kh ON kh.season = t.season AND kh.team_id = high_team
+      LEFT JOIN m ml ON ml.season = t.season AND ml.team_id = low_team LEFT JOIN m mh ON mh.season = t.season AND mh.team_id = high_team),
+l AS (SELECT label, unnest(['seed_diff', 'win_ratio_diff', 'mean_rank_diff', 'margin_diff']) AS feature,
+             unnest([seed_diff::DOUBLE, win_ratio_diff, mean_rank_diff, margin_diff]) AS x FROM f),
+c AS (SELECT feature, CASE WHEN count(x) >= 2 AND min(x) < max(x) AND min(label) FILTER (x IS NOT NULL) < max(label) FILTER (x IS NOT NULL)
+                           THEN corr(label, x) END AS r, count(x)::BIGINT AS n FROM l GROUP BY feature)
+SELECT *, (row_number() OVER (ORDER BY r DESC NULLS LAST, feature))::INTEGER AS rank FROM c
+"""
+
+
+# ---------------------------------------------------------------- forecast
+
 FEATURES = ["seed_diff", "win_ratio_diff"]
 
 
-def forecast_pipeline() -> Pipeline:
-    """Feature assembly and a logistic win model: calibrated probabilities for log-loss scoring."""
+def forecast_pipeline(penalty: float = 0.0) -> Pipeline:
+    """Feature assembly and a logistic win model: calibrated probabilities for log-loss scoring.
+
+    A small L2 ``penalty`` keeps a model of few games from being certain.
+    """
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=penalty),
         ]
     )
 
@@ -236,3 +334,61 @@ def tournament_matchup_forecast(spark: SparkSession, base_dir: str) -> DataFrame
     out = job_dir(spark, "tournament_matchup_forecast", source=base_dir)
     run_forecast(read_table(spark, base_dir, "game_results"), read_table(spark, base_dir, "team_seeds"), out)
     return spark.read.option("header", True).schema("id string, pred double").csv(os.path.join(out, "predictions"))
+
+
+def known_ratios(games: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Share of games won per season and seeded team, from games before that season's tournament.
+
+    These are all games of earlier seasons and the season's own outside the tournament; a team without any has 0.
+    """
+    side = lambda team, won: F.struct(F.col(team).alias("team_id"), F.lit(won).alias("won"))
+    regular = F.when(F.col("is_tourney"), 0).otherwise(1)
+    results = games.dropDuplicates().select(
+        F.col("Season").alias("season"), regular.alias("own"), F.explode(F.array(side("WTeamID", 1), side("LTeamID", 0))).alias("s")
+    ).select("season", "s.team_id", "s.won", "own", F.lit(1).alias("played"))
+    # Seeded teams without games that season still need a row.
+    field = seed_numbers(seeds).select("season", "team_id", F.lit(0).alias("won"), F.lit(0).alias("own"), F.lit(0).alias("played"))
+    totals = results.unionByName(field).groupBy("season", "team_id").agg(
+        F.sum("won").alias("won"), F.sum("played").alias("played"),
+        F.sum(F.col("won") * F.col("own")).alias("own_won"), F.sum(F.col("played") * F.col("own")).alias("own_played"),
+    )
+    earlier = Window.partitionBy("team_id").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0)) + F.col(f"own_{c}")
+    return totals.select("season", "team_id", F.coalesce(F.try_divide(so_far("won"), so_far("played")), F.lit(0.0)).alias("value"))
+
+
+def backtest(games: DataFrame, seeds: DataFrame, out_dir: str) -> DataFrame:
+    """Replay the forecast: every season's tournament games predicted by a model of all earlier seasons.
+
+    Writes each game's prediction with its label to ``out_dir`` and returns one row per season with its Brier score. The
+    training rows are a few dozen games a season; one model per season is fitted, several at a time.
+    """
+    rows = training_rows(games, seeds).drop("win_ratio_diff").withColumn("seed_diff", F.coalesce("seed_diff", F.lit(0)).cast("double"))
+    rows = fit_partitions(checkpoint(with_difference(rows, known_ratios(games, seeds), "win_ratio_diff"))).cache()
+    try:
+        seasons = [r["season"] for r in rows.select("season").distinct().orderBy("season").collect()]
+
+        def predict(season: int) -> DataFrame:
+            earlier = rows.where(F.col("season") < season)
+            scored = forecast_pipeline(penalty=0.02).fit(earlier).transform(rows.where(F.col("season") == season))
+            return scored.select(
+                "season", "day_num", "low_team", "high_team", "label", vector_to_array("probability")[1].alias("pred"),
+                F.lit(earlier.count()).alias("n_train"),
+            )
+
+        with ThreadPoolExecutor(8) as pool:
+            parts = list(pool.map(predict, seasons[1:]))
+        schema = "season long, day_num long, low_team long, high_team long, label int, pred double, n_train long"
+        predicted = reduce(DataFrame.unionByName, parts, games.sparkSession.createDataFrame([], schema))
+        predicted.coalesce(8).write.mode("overwrite").parquet(out_dir)
+    finally:
+        rows.unpersist()
+    stored = games.sparkSession.read.schema(schema).parquet(out_dir)
+    miss = F.col("pred") - F.col("label")
+    return stored.groupBy("season").agg(F.first("n_train").alias("n_train"), F.count(F.lit(1)).cast("long").alias("n_games"), F.avg(miss * miss).alias("brier"))
+
+
+def tournament_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the forecast's win probabilities can be trusted, season by season."""
+    out = os.path.join(job_dir(spark, "tournament_forecast_backtest", source=base_dir), "predictions")
+    return backtest(read_table(spark, base_dir, "game_results"), read_table(spark, base_dir, "team_seeds"), out)

@@ -258,3 +258,40 @@ SELECT geohash, hour(observed_at)::INTEGER AS hour, avg(temperature) FILTER (NOT
        avg(wind_speed) FILTER (NOT isnan(wind_speed)) AS wind_speed, count(*)::BIGINT AS n_readings
 FROM r GROUP BY ALL
 """
+
+
+def daily_revisions(weather: DataFrame) -> DataFrame:
+    """Per cell and day the measures as first published and as they stand now that late readings are in.
+
+    A day is first published 24 hours after it ends, from the readings that have arrived by then. NaN
+    counts as null. ``settled_at`` is when the day's last reading arrived.
+    """
+    r = distinct_readings(weather.select("geohash", *READING_KEY, *MEASURES, "ingested_at"))
+    published = F.date_trunc("DAY", "observed_at") + F.expr("INTERVAL 2 DAYS")
+    r = r.withColumn("first", F.col("ingested_at") < published)
+    columns = []
+    for m in MEASURES:
+        value = F.nanvl(m, F.lit(None).cast("double"))
+        columns += [F.avg(F.when(F.col("first"), value)).alias(f"{m}_first"), F.avg(value).alias(f"{m}_final")]
+    return r.groupBy("geohash", F.to_date("observed_at").alias("day")).agg(
+        F.count_if("first").cast("long").alias("n_first"), F.count(F.lit(1)).cast("long").alias("n_final"),
+        *columns, F.max("ingested_at").alias("settled_at"),
+    )
+
+
+def weather_daily_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each cell's daily weather has moved since it was first published, to choose days to publish again."""
+    return daily_revisions(read_table(spark, base_dir, "weather"))
+
+
+_REVISED_MEASURES = ",\n       ".join(
+    f"avg({m}) FILTER (early AND NOT isnan({m})) AS {m}_first, avg({m}) FILTER (NOT isnan({m})) AS {m}_final" for m in MEASURES
+)
+
+WEATHER_DAILY_REVISIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (station_id, observed_at) *, ingested_at < observed_at::DATE + INTERVAL 2 DAY AS early FROM weather)
+SELECT geohash, observed_at::DATE AS day, count_if(early)::BIGINT AS n_first, count(*)::BIGINT AS n_final,
+       {_REVISED_MEASURES},
+       max(ingested_at) AS settled_at
+FROM r GROUP BY ALL
+"""

@@ -92,3 +92,43 @@ def test_profiles_match_sql(spark):
 
 def test_rolling_increments_match_sql(spark):
     assert_frame_matches_sql(E.case_country_rolling_increments(spark, SF), E.CASE_COUNTRY_ROLLING_INCREMENTS_SQL)
+
+
+def test_forecast_candidates_match_sql(spark):
+    assert_frame_matches_sql(TR.matchup_feature_correlations(spark, SF), TR.MATCHUP_FEATURE_CORRELATIONS_SQL)
+    assert_frame_matches_sql(TR.team_result_patterns(spark, SF), TR.TEAM_RESULT_PATTERNS_SQL)
+
+
+GAMES = "Season long, DayNum long, WTeamID long, WScore long, LTeamID long, LScore long, WLoc string, NumOT long, is_tourney boolean"
+
+
+def made_games(flip: bool = False) -> list[tuple]:
+    """Made-up seasons of four teams: a round robin, then a tournament game that ``flip`` turns round in the last season."""
+    rows = []
+    for season in range(2000, 2006):
+        pairs = [(a, b) for a in range(1, 5) for b in range(a + 1, 5)]
+        rows += [(season, day, a, 70, b, 60, "N", 0, False) for day, (a, b) in enumerate(pairs)]
+        first, second = (1, 4) if season % 2 == 0 else (4, 1)
+        if flip and season == 2005:
+            first, second = second, first
+        rows.append((season, 140, first, 70, second, 60, "N", 0, True))
+    return rows + rows[:3]
+
+
+def test_backtest_looks_only_back(spark, tmp_path):
+    seeds = spark.createDataFrame([(s, f"W{t:02d}", t) for s in range(2000, 2006) for t in range(1, 5)], "Season long, Seed string, TeamID long")
+    found = []
+    for flip in (False, True):
+        out = str(tmp_path / str(flip))
+        report = TR.backtest(spark.createDataFrame(made_games(flip), GAMES), seeds, out).orderBy("season").collect()
+        assert [(r.season, r.n_train, r.n_games) for r in report] == [(s, s - 2000, 1) for s in range(2001, 2006)]
+        stored = {r.season: (r.pred, r.label) for r in spark.read.parquet(out).collect()}
+        assert all(math.isclose(r.brier, (stored[r.season][0] - stored[r.season][1]) ** 2) for r in report)
+        found.append({s: round(p, 9) for s, (p, _) in stored.items()})
+    assert found[0] == found[1]
+
+
+def test_ratios_known_before_the_tournament(spark):
+    seeds = spark.createDataFrame([(2001, "X01", 4), (2002, "X01", 9)], "Season long, Seed string, TeamID long")
+    got = {(r.season, r.team_id): r.value for r in TR.known_ratios(spark.createDataFrame(made_games(), GAMES), seeds).collect()}
+    assert got[2000, 4] == 0 and got[2001, 4] == 0 and math.isclose(got[2002, 4], 1 / 11) and got[2002, 9] == 0

@@ -1,9 +1,10 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.geo import geohash
+from quarry.functions.geo import geohash, geohash_center
 from quarry.plans import restaurants as R
 from quarry.plans import weather as W
 
@@ -160,3 +161,39 @@ def test_stored_output_prunes_partitions(spark, tmp_path):
 
 def test_station_gaps_match_sql(spark):
     assert_frame_matches_sql(W.weather_station_gaps(spark, SF), W.WEATHER_STATION_GAPS_SQL)
+
+
+def test_cell_middles(spark):
+    rows = spark.createDataFrame([("u4pr",), ("0000",), ("zzzz",), ("u4p",), ("U4PR",), ("aaaa",), (None,)], "g string")
+    got = [tuple(r) for r in rows.select("g", *geohash_center("g")).collect()]
+    assert [g for g, lat, _ in got if lat is None] == ["u4p", "U4PR", "aaaa", None]
+    back = spark.createDataFrame([r for r in got if r[1] is not None], "g string, lat double, lng double")
+    assert all(r.g == r.again for r in back.select("g", geohash("lat", "lng").alias("again")).collect())
+
+
+def test_nearest_weather_matches_sql(spark):
+    assert_frame_matches_sql(R.restaurant_nearest_weather(spark, SF), R.RESTAURANT_NEAREST_WEATHER_SQL)
+    assert_frame_matches_sql(W.weather_daily_revisions(spark, SF), W.WEATHER_DAILY_REVISIONS_SQL)
+
+
+def test_nearby_cells_hold_the_nearest_of_any_point(spark):
+    # Made-up cells all over the globe, the poles and both sides of the date line included.
+    rng = np.random.default_rng(4)
+    points = [(89.9, 10.0), (-89.9, 170.0), (0.1, 179.9), (0.1, -179.9), (45.0, 0.0)]
+    points += [(float(a), float(b)) for a, b in zip(rng.uniform(-90, 90, 60), rng.uniform(-180, 180, 60))]
+    cells = spark.createDataFrame(points, "a double, b double").select(geohash("a", "b").alias("geohash")).distinct()
+    lat, lng = geohash_center("geohash")
+    cells = cells.select("geohash", lat.alias("lat"), lng.alias("lng")).orderBy("geohash").cache()
+    rows = cells.collect()
+    known, empty = rows[::3], [r for n, r in enumerate(rows) if n % 3]
+    table = lambda part: spark.createDataFrame(part, cells.schema)
+    near = {r.geohash: {c.code for c in r.near} for r in R.nearby_cells(table(empty), table(known)).collect()}
+
+    def away(lat1, lng1, r):
+        a, b, c, d = map(np.radians, (lat1, lng1, r.lat, r.lng))
+        return np.arccos(np.clip(np.sin(a) * np.sin(c) + np.cos(a) * np.cos(c) * np.cos(b - d), -1, 1))
+
+    assert len(near) == len(empty)
+    for r in empty:
+        for dlat, dlng in ((0, 0), (0.087, 0.175), (-0.087, 0.175), (0.087, -0.175), (-0.087, -0.175)):
+            assert min(known, key=lambda k: away(r.lat + dlat, r.lng + dlng, k)).geohash in near[r.geohash]

@@ -19,6 +19,7 @@ from table_checks import SF, assert_frame_matches_sql
         (RV.review_string_summary, RV.REVIEW_STRING_SUMMARY_SQL),
         (RV.review_score_buckets, RV.REVIEW_SCORE_BUCKETS_SQL),
         (RV.review_worst_apps, RV.REVIEW_WORST_APPS_SQL),
+        (RV.review_version_scores, RV.REVIEW_VERSION_SCORES_SQL),
         (RV.review_clean_text, RV.REVIEW_CLEAN_TEXT_SQL),
         (RV.review_count_vectors, RV.REVIEW_COUNT_VECTORS_SQL),
     ],
@@ -48,3 +49,12 @@ def test_export_preserves_newlines_and_spaces(spark, tmp_path):
     CM.export_texts(df, "Comment", str(tmp_path / "t"))
     back = [r.Comment for r in CM.read_texts(spark, str(tmp_path / "t"), "Comment").collect()]
     assert sorted(back) == sorted(texts)
+
+
+def test_versions_are_ordered_by_number(spark):
+    # Made-up versions: long numbers, leading and trailing zeros, and texts that are no versions.
+    order = ["0", "0.0.1", "1.0", "1.2", "1.2.0", "1.02.1", "1.10", "2", "99999999999999999999.1", "100000000000000000000"]
+    rows = [(v, "app", v, n) for n, v in enumerate(order)] + [(f"bad{v}", "app", v, 5) for v in ("", "1.", ".1", "1.x", "1.2\n", None)]
+    table = spark.createDataFrame(rows, "reviewId string, appId string, reviewCreatedVersion string, score long")
+    got = {r.version: (r.previous_version, r.score_change) for r in RV.version_scores(table).collect()}
+    assert got == {v: (order[n - 1], 1.0) if n else (None, None) for n, v in enumerate(order)}

@@ -1,7 +1,7 @@
 """Subword encoding and first-token embeddings with caller-supplied tokenizer and encoder, in Arrow batches.
 
-The tokenizer (a ``tokenizers`` JSON file on a path every executor can read) is loaded
-once per task by an iterator pandas UDF; each batch is encoded at once, truncated and
+The tokenizer is the content of a ``tokenizers`` JSON file, so tasks need no access to the file itself. It
+is loaded once per task by an iterator pandas UDF; each batch is encoded at once, truncated and
 padded to a fixed length with an attention mask.
 """
 
@@ -16,19 +16,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+
+def word_piece_file(vocabulary: dict[str, int]) -> str:
+    """A tokenizer file for a word-piece vocabulary: lower-cased words and marks, ``##`` before continuations, [CLS] and [SEP] around."""
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers, processors
+    from tokenizers.models import WordPiece
+
+    tokenizer = Tokenizer(WordPiece(vocab=vocabulary, unk_token="[UNK]", continuing_subword_prefix="##"))
+    tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    ends = [(t, vocabulary[t]) for t in ("[CLS]", "[SEP]")]
+    tokenizer.post_processor = processors.TemplateProcessing(single="[CLS] $A [SEP]", special_tokens=ends)
+    return tokenizer.to_str()
+
+
 ENCODED = T.StructType(
     [T.StructField("input_ids", T.ArrayType(T.IntegerType())), T.StructField("attention_mask", T.ArrayType(T.IntegerType()))]
 )
 
 
-def encode_subwords(text: Column, tokenizer_path: str, max_len: int = 256, pad_id: int = 0) -> Column:
+def encode_subwords(text: Column, tokenizer: str, max_len: int = 256, pad_id: int = 0) -> Column:
     """``max_len`` subword ids and the matching attention mask for each text (null text encodes as empty)."""
 
     @pandas_udf(ENCODED)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         from tokenizers import Tokenizer
 
-        tok = Tokenizer.from_file(tokenizer_path)
+        tok = Tokenizer.from_str(tokenizer)
         tok.enable_truncation(max_length=max_len)
         tok.enable_padding(length=max_len, pad_id=pad_id)
         for texts in batches:
@@ -40,7 +54,7 @@ def encode_subwords(text: Column, tokenizer_path: str, max_len: int = 256, pad_i
 
 def embed_first_token(
     text: Column,
-    tokenizer_path: str,
+    tokenizer: str,
     load_encoder: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]],
     max_len: int = 256,
     pad_id: int = 0,
@@ -48,15 +62,15 @@ def embed_first_token(
     """One vector per text: the first-token output of a caller-supplied encoder.
 
     ``load_encoder`` runs once per task and returns a function from (ids, attention_mask),
-    both (n, max_len) integer arrays, to (n, max_len, dim) outputs. Texts are tokenised and
-    encoded a batch at a time.
+    both (n, max_len) integer arrays, to (n, max_len, dim) outputs, or to those of the first token alone,
+    (n, dim). Texts are tokenised and encoded a batch at a time.
     """
 
     @pandas_udf(T.ArrayType(T.FloatType()))
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         from tokenizers import Tokenizer
 
-        tok = Tokenizer.from_file(tokenizer_path)
+        tok = Tokenizer.from_str(tokenizer)
         tok.enable_truncation(max_length=max_len)
         tok.enable_padding(length=max_len, pad_id=pad_id)
         encoder = load_encoder()
@@ -65,6 +79,6 @@ def embed_first_token(
             ids = np.asarray([e.ids for e in enc], dtype=np.int64).reshape(len(enc), max_len)
             mask = np.asarray([e.attention_mask for e in enc], dtype=np.int64).reshape(len(enc), max_len)
             out = np.asarray(encoder(ids, mask), dtype=np.float32)
-            yield pd.Series([row[0].tolist() for row in out])
+            yield pd.Series(list(out[:, 0] if out.ndim == 3 else out))
 
     return embed(F.coalesce(text, F.lit("")))

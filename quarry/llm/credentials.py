@@ -1,10 +1,11 @@
 """Secrets: fixed formats, and strings of the same make found by automata learned from them.
 
-Values found in fixed formats are the labelled credentials. Spark counts the prefixes of their
-character classes; states of that prefix tree whose continuations are statistically alike are
-merged, which turns each kind's tree into a small probabilistic automaton with loops. Other
-strings are secrets when an automaton finds them as likely, character by character, as the
-credentials it was learned from.
+Values found in fixed formats are the labelled credentials, grouped into formats by their kind and the
+character classes they use. Spark counts the prefixes of each format; states of that prefix tree whose
+continuations are statistically alike are merged, which turns the tree into a small probabilistic automaton
+with loops, whose chances are then counted over every character of every credential. All other strings of the
+corpus teach a model of ordinary strings. Any string, short or long, is a secret when it is far likelier to be
+one more credential of a known format than one more ordinary string.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +31,6 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: Bytes of which a text with an assignment or a mixed string has at least one.
 TELLTALE = np.isin(np.arange(256), [*range(48, 58), 58, 61])
 #: Character classes: digits, hexadecimal letters, other letters by case, and signs.
@@ -38,6 +39,12 @@ CLASSES = str.maketrans(
      **{c: "Z" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}, **{c: "+" for c in "+/_.=-"}}
 )
 SYMBOLS = "0azZ+"
+#: The class of every byte, 5 for those outside the strings of a text.
+CLASS_OF = np.full(256, len(SYMBOLS), np.int16)
+for _byte in b"+-./0123456789=ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz":
+    CLASS_OF[_byte] = SYMBOLS.index(chr(_byte).translate(CLASSES))
+#: Lengths are counted one by one up to here, and together beyond.
+LENGTHS = 256
 
 Span = tuple[str, int, int]
 
@@ -50,37 +57,73 @@ def fixed_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def candidates(text: str, spans: list[tuple[str, int, int, str]]) -> Iterator[tuple[int, int]]:
-    """Strings of 16 or more characters with at least three digits and a letter, outside the fixed spans."""
-    at, reached = 0, 0
-    for m in CANDIDATE.finditer(text):
-        while at < len(spans) and spans[at][1] < m.end():
-            reached = max(reached, spans[at][2])
-            at += 1
-        if reached <= m.start() and sum("0" <= c <= "9" for c in m[0]) >= 3 and any(c.isalpha() for c in m[0]):
-            yield m.start(), m.end()
+class Strings:
+    """All runs of letters, digits and the signs +/_.=- in a batch of texts, without a full stop at their end.
+
+    ``start`` and ``end`` are byte offsets into the joined texts; ``context`` and ``next`` give for each of their
+    characters the classes of the three before it, as one number, and its own.
+    """
+
+    def __init__(self, data: np.ndarray):
+        c = CLASS_OF[data]
+        c[:-1][(data[:-1] == 46) & (c[1:] == 5)] = 5
+        one, two, three = (np.concatenate([np.full(k, 5, np.int16), c[: len(c) - k]]) for k in (1, 2, 3))
+        two[one == 5] = 5
+        three[two == 5] = 5
+        inside = c < 5
+        self.start, self.end = np.flatnonzero(inside & (one == 5)), np.flatnonzero(~inside & (one < 5))
+        self.context, self.next = (three * 36 + two * 6 + one)[inside], c[inside]
+        self.length = self.end - self.start
+
+
+@dataclass
+class Ordinary:
+    """How likely ordinary strings are: chances of a class after the three before it, and of each length."""
+
+    weight: np.ndarray
+    length: np.ndarray
+    total: int
+
+    @classmethod
+    def of(cls, after: np.ndarray, lengths: np.ndarray) -> Ordinary:
+        after = after.reshape(216, 5) + 0.05
+        return cls(np.log(after / after.sum(axis=1, keepdims=True)), length_chances(lengths), int(lengths.sum()))
+
+    def scores(self, strings: Strings) -> np.ndarray:
+        """Log-likelihood of every string."""
+        total = np.concatenate([[0.0], np.cumsum(self.weight[strings.context, strings.next])])
+        edge = np.concatenate([[0], np.cumsum(strings.length)])
+        return np.diff(total[edge]) + self.length[np.minimum(strings.length, LENGTHS)]
+
+
+def length_chances(counts: np.ndarray) -> np.ndarray:
+    """Log-probability of each length, with a small chance for those not seen."""
+    counts = counts + 0.1 / LENGTHS
+    return np.log(counts / counts.sum())
 
 
 @dataclass
 class Automaton:
-    """Next-state and log-probability tables over character classes, with the usual range of mean scores and lengths."""
+    """Next-state and log-probability tables over character classes, chances of each length, and the credentials it stands for."""
 
     step: np.ndarray
     weight: np.ndarray
-    scores: tuple[float, float] = (0.0, 0.0)
-    lengths: tuple[float, float] = (0.0, 0.0)
+    length: np.ndarray = field(default_factory=lambda: np.zeros(LENGTHS + 1))
+    total: int = 0
+
+    def states(self, classes: str) -> tuple[list[int], list[int]]:
+        """The state before each character, and the character's class number."""
+        state, path, step = 0, [], self.step.tolist()
+        numbers = [SYMBOLS.index(c) for c in classes]
+        for k in numbers:
+            path.append(state)
+            state = step[state][k]
+        return path, numbers
 
     def score(self, classes: str) -> float:
-        """Mean log-probability of a string's characters."""
-        state, total = 0, 0.0
-        for c in classes:
-            k = SYMBOLS.index(c)
-            total += self.weight[state, k]
-            state = self.step[state, k]
-        return total / max(1, len(classes))
-
-    def accepts(self, classes: str) -> bool:
-        return self.lengths[0] <= len(classes) <= self.lengths[1] and self.scores[0] <= self.score(classes) <= self.scores[1]
+        """Log-likelihood of a string."""
+        path, numbers = self.states(classes)
+        return float(self.weight[path, numbers].sum() + self.length[min(len(classes), LENGTHS)])
 
 
 @dataclass
@@ -183,33 +226,91 @@ def credentials(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return found.groupBy("kind", "classes").agg(F.count(F.lit(1)).alias("n"))
 
 
-def learn(labelled: DataFrame, depth: int = 20, one_in: int = 500) -> dict[str, Automaton]:
-    """One automaton for each kind of credential.
+def ordinary_strings(docs: DataFrame, text_col: str = "text") -> Ordinary:
+    """The model of all strings outside fixed formats. Each task sends one table of counts, whose size is fixed."""
+    cells = 216 * 5
 
-    Prefixes of up to ``depth`` characters are kept if at least one in ``one_in`` of the kind's
-    credentials has them, which holds a tree to ``depth`` x ``one_in`` states at any corpus size.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(cells + LENGTHS + 1, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                texts, rows, cut = part.column("text"), [], []
+                for n in worth_reading(part).tolist():
+                    text = texts[n].as_py()
+                    if spans := fixed_spans(text):
+                        rows.append(n)
+                        cut.append(_without(text, spans))
+                mask = np.zeros(len(texts), bool)
+                mask[rows] = True
+                strings = Strings(text_bytes(pc.replace_with_mask(texts, pa.array(mask), pa.array(cut, texts.type)))[0])
+                counts[:cells] += np.bincount(strings.context.astype(np.int64) * 5 + strings.next, minlength=cells)
+                counts[cells:] += np.bincount(np.minimum(strings.length, LENGTHS), minlength=LENGTHS + 1)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["cell", "n"])
+
+    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(cells + LENGTHS + 1)
+    counts[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    return Ordinary.of(counts[:cells], counts[cells:])
+
+
+def _without(text: str, spans: list[tuple[str, int, int, str]]) -> str:
+    """The text with a space in place of each span."""
+    parts, at = [], 0
+    for _, start, end, _ in spans:
+        parts.append(text[at : max(at, start)])
+        at = max(at, end)
+    return " ".join([*parts, text[at:]])
+
+
+def learn(labelled: DataFrame, depth: int = 32, one_in: int = 500, least: int = 20) -> dict[str, Automaton]:
+    """One automaton for each format: a kind of credential and the character classes it uses, as in ``hex:0a``.
+
+    States come from prefixes of up to ``depth`` characters that at least one in ``one_in`` of the format's own
+    credentials have, which holds a tree to ``depth`` x ``one_in`` states at any corpus size. Formats of fewer than ``least``
+    credentials teach nothing.
     """
-    labelled = checkpoint(labelled)
-    total = labelled.groupBy("kind").agg(F.sum("n").alias("total"))
-    at = labelled.select("kind", "classes", "n", F.explode(F.sequence(F.lit(0), F.least(F.length("classes") - 1, F.lit(depth)))).alias("at"))
-    follow = at.groupBy("kind", F.expr("substring(classes, 1, at)").alias("prefix"), F.expr("substring(classes, at + 1, 1)").alias("next")).agg(F.sum("n").alias("n"))
-    size = follow.groupBy("kind", "prefix").agg(F.sum("n").alias("size")).join(total, "kind").where(F.col("size") * one_in >= F.col("total"))
+    used = F.array_join(F.array_sort(F.array_distinct(F.split("classes", ""))), "")
+    labelled = checkpoint(labelled.withColumn("format", F.concat_ws(":", "kind", used)))
+    total = labelled.groupBy("format").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
+    at = labelled.select("format", "classes", "n", F.explode(F.sequence(F.lit(0), F.least(F.length("classes") - 1, F.lit(depth)))).alias("at"))
+    follow = at.groupBy("format", F.expr("substring(classes, 1, at)").alias("prefix"), F.expr("substring(classes, at + 1, 1)").alias("next")).agg(F.sum("n").alias("n"))
+    size = follow.groupBy("format", "prefix").agg(F.sum("n").alias("size")).join(total, "format").where(F.col("size") * one_in >= F.col("total"))
     trees: dict[str, dict[str, dict[str, int]]] = defaultdict(lambda: defaultdict(dict))
-    for row in follow.join(size, ["kind", "prefix"]).select("kind", "prefix", "next", "n").toLocalIterator():
+    for row in follow.join(size, ["format", "prefix"]).select("format", "prefix", "next", "n").toLocalIterator():
         trees[row[0]][row[1]][row[2]] = row[3]
-    automata = {kind: infer(tree) for kind, tree in trees.items()}
+    automata = {name: infer(tree) for name, tree in trees.items()}
+    _count_all_characters(labelled, automata)
+    return automata
+
+
+def _count_all_characters(labelled: DataFrame, automata: dict[str, Automaton]) -> None:
+    """Set the chances of classes and lengths from whole credentials, which walk through the states of their format."""
     sent = labelled.sparkSession.sparkContext.broadcast(automata)
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[tuple[str, int, int], int] = defaultdict(int)
         for batch in batches:
-            pairs = zip(batch.column("kind").to_pylist(), batch.column("classes").to_pylist())
-            yield batch.append_column("score", pa.array([sent.value[k].score(c) for k, c in pairs], pa.float64()))
-
-    scored = labelled.mapInArrow(scores, "kind string, classes string, n long, score double")
-    edges = F.array(F.lit(0.01), F.lit(0.99))
-    for row in scored.groupBy("kind").agg(F.percentile_approx("score", edges, 1000), F.percentile_approx(F.length("classes"), edges, 1000)).collect():
-        automata[row[0]].scores, automata[row[0]].lengths = tuple(row[1]), tuple(row[2])
-    return automata
+            for name, classes, n in zip(*(batch.column(c).to_pylist() for c in ("format", "classes", "n"))):
+                if name in sent.value:
+                    for state, k in zip(*sent.value[name].states(classes)):
+                        counts[name, state, k] += n
+                    # Lengths are counted as classes of no state.
+                    counts[name, -1, min(len(classes), LENGTHS)] += n
+        columns = [*zip(*[(*key, n) for key, n in counts.items()])] or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 3))], names=["format", "state", "k", "n"])
+
+    counted = labelled.select("format", "classes", "n").mapInArrow(run, "format string, state long, k long, n long")
+    weights = {name: np.full(a.weight.shape, 0.01) for name, a in automata.items()}
+    lengths = {name: np.zeros(LENGTHS + 1) for name in automata}
+    for name, state, k, n in counted.groupBy("format", "state", "k").agg(F.sum("n")).collect():
+        if state < 0:
+            lengths[name][k] = n
+        else:
+            weights[name][state, k] += n
+    for name, a in automata.items():
+        a.weight = np.log(weights[name] / weights[name].sum(axis=1, keepdims=True))
+        a.length, a.total = length_chances(lengths[name]), int(lengths[name].sum())
 
 
 def worth_reading(part: pa.RecordBatch) -> np.ndarray:
@@ -229,27 +330,48 @@ def _has_letters_only_secret(data: np.ndarray, offsets: np.ndarray) -> np.ndarra
     return found
 
 
-def all_spans(text: str, automata: dict[str, Automaton]) -> tuple[list[Span], list[Span]]:
-    """Fixed-format spans, and these with the strings that an automaton accepts."""
-    fixed = fixed_spans(text)
-    more = []
-    for start, end in candidates(text, fixed):
-        classes = text[start:end].translate(CLASSES)
-        kind = next((k for k in KINDS if k in automata and automata[k].accepts(classes)), None)
-        if kind:
-            more.append((kind, start, end))
-    base = [s[:3] for s in fixed]
-    return base, sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0])))
-
-
-def find(docs: DataFrame, automata: dict[str, Automaton], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``fixed`` and ``spans`` (fixed ones and those an automaton accepts) per document.
-
-    Spans have kind, start and end in code points, end exclusive. Null texts have none.
+class Judge:
+    """Finds the strings of a text that are likelier credentials than ordinary strings."""
+
+    def __init__(self, automata: dict[str, Automaton], ordinary: Ordinary, odds: float):
+        self.automata, self.ordinary = automata, ordinary
+        #: What a format's likelihood must exceed the ordinary one by: its rarity, and the wanted odds.
+        self.margin = {name: math.log(odds * max(ordinary.total, 1) / a.total) for name, a in automata.items()}
+        self.known: dict[str, tuple[float, str]] = {}
+
+    def best(self, classes: str) -> tuple[float, str]:
+        """The highest likelihood of a credential with these classes, less its margin, and its kind."""
+        if classes not in self.known:
+            if len(self.known) > 100_000:
+                self.known.clear()
+            self.known[classes] = max((a.score(classes) - self.margin[name], name.split(":")[0]) for name, a in self.automata.items())
+        return self.known[classes]
+
+    def secrets(self, data: np.ndarray) -> Iterator[tuple[int, int, str]]:
+        """Start and end in bytes, and kind, of the strings in joined texts that are secrets."""
+        if not self.automata:
+            return
+        strings = Strings(data)
+        score = self.ordinary.scores(strings)
+        # No likelihood exceeds 1, so strings that are ordinary enough need no automaton.
+        for n in np.flatnonzero(score < -min(self.margin.values())).tolist():
+            start, end = int(strings.start[n]), int(strings.end[n])
+            best, kind = self.best(data[start:end].tobytes().decode().translate(CLASSES))
+            if best > score[n]:
+                yield start, end, kind
+
+
+def find(
+    docs: DataFrame, automata: dict[str, Automaton], ordinary: Ordinary, odds: float = 100.0, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``id``, ``fixed`` and ``spans`` (fixed ones and other secrets) per document.
+
+    A string outside the fixed spans is a secret if it is ``odds`` times likelier a credential than not, given how many
+    credentials and ordinary strings the corpus has. Spans have kind, start and end in code points, end exclusive. Null texts have none.
     """
     span = T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType())
     schema = T.StructType().add("id", docs.schema[id_col].dataType).add("fixed", T.ArrayType(span)).add("spans", T.ArrayType(span))
-    sent = docs.sparkSession.sparkContext.broadcast(automata)
+    sent = docs.sparkSession.sparkContext.broadcast((automata, ordinary))
 
     def column(lists: list[list[Span]]) -> pa.Array:
         flat = [s for spans in lists for s in spans]
@@ -257,13 +379,21 @@ def find(docs: DataFrame, automata: dict[str, Automaton], id_col: str = "doc_id"
         return ragged(pa.StructArray.from_arrays(fields, names=["kind", "start", "end"]), np.array([len(x) for x in lists]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = Judge(*sent.value, odds)
         for batch in batches:
             for part in slices(batch, "text"):
-                found: list[tuple[list[Span], list[Span]]] = [([], [])] * part.num_rows
-                for n in worth_reading(part):
-                    found[n] = all_spans(part.column("text")[n].as_py(), sent.value)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), column([f[0] for f in found]), column([f[1] for f in found])], names=["id", "fixed", "spans"]
-                )
+                fixed: list[list[Span]] = [[] for _ in range(part.num_rows)]
+                for n in worth_reading(part).tolist():
+                    fixed[n] = [s[:3] for s in fixed_spans(part.column("text")[n].as_py())]
+                spans = [list(s) for s in fixed]
+                data, offsets = text_bytes(part.column("text"))
+                for start, end, kind in judge.secrets(data):
+                    n = int(np.searchsorted(offsets, start, side="right")) - 1
+                    first = len(data[offsets[n] : start].tobytes().decode())
+                    last = first + end - start
+                    if all(last <= s or e <= first for _, s, e in fixed[n]):
+                        spans[n].append((kind, first, last))
+                spans = [sorted(s, key=lambda s: (s[1], KINDS.index(s[0]))) for s in spans]
+                yield pa.RecordBatch.from_arrays([part.column("id"), column(fixed), column(spans)], names=["id", "fixed", "spans"])
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)

@@ -98,7 +98,7 @@ def text_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document its secrets: counts and digest of the fixed formats, and all spans, those found by learned automata included."""
     docs = read_table(spark, base_dir, "documents")
-    found = credentials.find(docs, credentials.learn(credentials.credentials(docs)))
+    found = credentials.find(docs, credentials.learn(credentials.credentials(docs)), credentials.ordinary_strings(docs))
     return found.select(
         F.col("id").alias("doc_id"), *[count_kind("fixed", kind) for kind in credentials.KINDS],
         F.sha2(span_list("fixed"), 256).alias("base_sha256"), span_list("spans").alias("spans"),

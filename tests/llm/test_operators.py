@@ -177,17 +177,29 @@ def test_learned_credential_formats(spark):
     # All credentials here are made up for the test.
     r = random.Random(5)
     make = lambda signs, n: "".join(r.choices(signs, k=n))
-    hexadecimal, mixed = "0123456789abcdef", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    rows = [(k, f"token = {make(mixed, 24)} or {make(hexadecimal, 32)}") for k in range(300)]
-    rows += [(900, f"see {make(mixed, 24)} there"), (901, "number 12345678901234567890a"), (902, None), (903, "plain words only")]
-    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    hexadecimal, mixed, letters = "0123456789abcdef", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    words = lambda: " ".join(make(letters, r.randint(2, 9)) for _ in range(40)) + f" {r.randint(1, 9999)}. "
+    dotted = lambda: f"{make(hexadecimal, 9)}.{make(hexadecimal, 9)}.{make(hexadecimal, 9)}"
+    rows = [(k, f"{words()}token = {make(mixed, 24)} or {make(hexadecimal, 32)}") for k in range(2000)]
+    # Two rarer formats: short keys, and keys with full stops in them.
+    rows += [(k, f"{words()}api_key: {make(mixed, 12) if k % 2 else dotted()} ") for k in range(2000, 2100)]
+    short, long, parts = make(mixed, 12), make(mixed, 24), dotted()
+    odd = [
+        (9000, f"see {long} there"), (9001, f"é {short}."), (9002, f"ü\n{parts}, {short}"), (9003, "number 1234567890123456 on 2024-01-02 at 10.30"),
+        (9004, None), (9005, ""), (9006, "Plain words-only, well/known e.g. example.org"), (9007, "x" * 100_000),
+    ]
+    texts = spark.createDataFrame(rows + odd, "doc_id long, text string").repartition(3)
     automata = credentials.learn(credentials.credentials(texts))
-    assert all(len(a.step) < 20 for a in automata.values())
-    found = {r["id"]: r for r in credentials.find(texts, automata).collect()}
-    assert [s["kind"] for s in found[0]["fixed"]] == ["assign", "hex"]
-    assert [tuple(s) for s in found[900]["spans"]] == [("assign", 4, 28)] and not found[900]["fixed"]
-    assert found[901]["spans"] == found[902]["spans"] == found[903]["spans"] == []
+    assert all(len(a.step) < 40 for a in automata.values())
+    found = {row["id"]: row for row in credentials.find(texts, automata, credentials.ordinary_strings(texts)).collect()}
+    assert all([s["kind"] for s in found[k]["fixed"]] == ["assign", "hex"] and found[k]["spans"] == found[k]["fixed"] for k in range(2000))
+    spans = {k: [tuple(s) for s in found[k]["spans"]] for k, _ in odd}
+    assert not any(found[k]["fixed"] for k, _ in odd)
+    assert spans.pop(9000) == [("assign", 4, 28)] and spans.pop(9001) == [("assign", 2, 14)]
+    assert spans.pop(9002) == [("assign", 2, 31), ("assign", 33, 45)] and not any(spans.values())
     assert credentials.learn(credentials.credentials(texts.where("false"))) == {}
+    nothing = credentials.ordinary_strings(texts.where("false"))
+    assert credentials.find(texts, {}, nothing).where("spans != fixed").count() == 0
 
 
 def test_text_measures(spark, docs):

@@ -32,8 +32,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: A word of a number written in groups, such as (0171) or 234-5.
+GROUP = re.compile(r"\+?[(]?[0-9][0-9()./-]*")
+#: Signs that stand inside words only in addresses and the like, as in ann(at)example.org.
+INNER = "@([{<"
 #: Bytes without which a text has no identifier at all.
-TELLTALE = np.isin(np.arange(256), [*range(48, 58), 64])
+TELLTALE = np.isin(np.arange(256), [*range(48, 58), *INNER.encode()])
 
 Span = tuple[str, int, int]
 SPAN = T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType())
@@ -66,36 +70,57 @@ def fixed_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def contexts(text: str, spans: list[Span], least_digits: int = 5) -> Iterator[tuple[str | None, int, int, list[str]]]:
-    """Fixed spans and other identifier-like words with their patterns: the words before and after.
+def identifier_like(text: str, words: list[tuple[int, int]], spans: list[Span], least_digits: int) -> Iterator[tuple[int, int]]:
+    """Start and end of what may be an identifier of no fixed format, without punctuation around it.
 
-    Yields kind (None for words of no fixed format), start, end and patterns. Such words have at
-    least ``least_digits`` digits; punctuation around them is left out.
+    These are words with at least ``least_digits`` digits, neighbouring groups of digits that have as many together, and
+    words with an at sign or bracket inside. Words that a fixed span touches are left out.
     """
-    words = [(m.start(), m.end()) for m in WORD.finditer(text)]
-    starts, ends = [w[0] for w in words], [w[1] for w in words]
     covered = sorted((s, e) for _, s, e in spans)
-    tokens: list[tuple[str | None, int, int]] = list(spans)
     at, reached = 0, -1
-    for s, e in words:
+    first, digits = -1, 0
+    for n, (s, e) in enumerate(words):
         while at < len(covered) and covered[at][0] < e:
             reached = max(reached, covered[at][1])
             at += 1
-        if reached > s or sum("0" <= c <= "9" for c in text[s:e]) < least_digits:
+        if reached > s:
+            first, digits = -1, 0
             continue
-        while not text[s].isalnum():
+        word = text[s:e]
+        own = sum("0" <= c <= "9" for c in word)
+        grouped = own > 0 and GROUP.fullmatch(word.rstrip(".,;:!?")) is not None
+        if grouped:
+            first, digits = (s, own) if first < 0 else (first, digits + own)
+            # A group goes on over a single space, to another one that no span touches.
+            follows = n + 1 < len(words) and words[n + 1][0] == e + 1 and text[e] == " " and GROUP.fullmatch(text[slice(*words[n + 1])].rstrip(".,;:!?"))
+            if follows and word[-1] not in ".,;:!?" and (at == len(covered) or covered[at][0] >= words[n + 1][1]):
+                continue
+            s, own, first, digits = first, digits, -1, 0
+        while s < e and not text[s].isalnum():
             s += 1
-        while not text[e - 1].isalnum():
+        while e > s and not text[e - 1].isalnum():
             e -= 1
-        tokens.append((None, s, e))
+        if grouped and text[max(0, s - 1)] == "(" and ")" in text[s:e]:
+            s -= 1
+        if s < e and (own >= least_digits or any(c in INNER for c in text[s:e])):
+            yield s, e
+
+
+def contexts(text: str, spans: list[Span], least_digits: int = 5) -> Iterator[tuple[str | None, int, int, list[str]]]:
+    """Fixed spans and what else may be an identifier, with their patterns: the words before and after.
+
+    Yields kind (None for no fixed format), start, end and patterns.
+    """
+    words = [(m.start(), m.end()) for m in WORD.finditer(text)]
+    starts, ends = [w[0] for w in words], [w[1] for w in words]
     name = lambda n: text[words[n][0] : words[n][1]].lower()[:40] if 0 <= n < len(words) else ""
-    for kind, s, e in tokens:
+    for kind, s, e in [*spans, *((None, *found) for found in identifier_like(text, words, spans, least_digits))]:
         before, after = bisect_right(starts, s) - 2, bisect_left(ends, e) + 1
         yield kind, s, e, [f"{name(before - 1)} {name(before)} _", f"{name(before)} _", f"_ {name(after)}", f"{name(before)} _ {name(after)}"]
 
 
 def _with_telltale(part: pa.RecordBatch) -> np.ndarray:
-    """Rows whose text has a digit or an at sign."""
+    """Rows whose text has a digit, an at sign or a bracket."""
     data, offsets = text_bytes(part.column("text"))
     at = np.searchsorted(np.flatnonzero(TELLTALE[data]), offsets)
     return at[1:] > at[:-1]

@@ -160,6 +160,19 @@ def test_fixed_personal_data_and_contexts(spark):
     assert identifiers.learn(texts.where("false")) == {}
 
 
+def test_identifiers_in_groups_and_without_digits(spark):
+    # All numbers and addresses here are made up for the test.
+    like = lambda text: [text[s:e] for s, e in identifiers.identifier_like(text, [m.span() for m in re.finditer(r"\S+", text)], identifiers.fixed_spans(text), 5)]
+    assert like("ring (0171) 234 567, or 12 34. Then 5 678 on 10.0.0.1 12345 x12345y") == ["(0171) 234 567", "12345", "x12345y"]
+    assert like("to <ann(at)example.org> (see) a@b 1998, 2004 12  345 6") == ["ann(at)example.org", "a@b", "2004 12"]
+    seeds = [(k, f"please call me at +1 (609) 555-{k:04d} today or write to ann{k}@example.org instead {WORDS[k % 36]}") for k in range(60)]
+    rows = [(100, "please call me at (0171) 234 567 today"), (101, "or write to ann(at)example.org instead"), (102, "a plain (see below) text, 12 of 34"), (103, None)]
+    texts = spark.createDataFrame(seeds + rows, "doc_id long, text string")
+    patterns = identifiers.learn(texts)
+    hidden = {r["doc_id"]: r["text"] for r in identifiers.redact(texts, patterns).collect()}
+    assert [hidden[k] for k, _ in rows] == ["please call me at [PHONE] today", "or write to [EMAIL] instead", rows[2][1], None]
+
+
 def test_rare_contexts_count_in_a_large_corpus(spark):
     scored = [("call _", "phone", 10, 0.9), ("call _", "card", 10, 0.85), ("few _", "phone", 9, 0.9), ("doubtful _", "phone", 50, 0.7), ("mail _", "email", 5_000_000, 0.9)]
     table = spark.createDataFrame(scored, "pattern string, kind string, support long, confidence double")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.stats import grouped_quantiles
+
 
 def _missing(field: T.StructField) -> Column:
     c = F.col(f"`{field.name}`")
@@ -75,23 +77,16 @@ def string_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def numeric_summary(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
     """describe()-style rows: count, mean, sample std, min, 25/50/75% (linear interpolation), max.
 
-    ``exact`` uses ``percentile`` (a per-value count map); ``exact=False`` switches to
-    bounded ``percentile_approx`` sketches for very wide-valued columns.
+    ``exact=False`` reads the percentiles off one sketch per column, which saves two passes over the table.
     """
-    def q(c: Column, p: float) -> Column:
-        return F.percentile(c, p) if exact else F.percentile_approx(c, p, 100_000).cast("double")
-
     stacked = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("double").alias("v")) for c in columns])).alias("s")
     ).select("s.column", "s.v")
     v = F.col("v")
-    return stacked.groupBy("column").agg(
-        F.count(v).cast("long").alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        q(v, 0.25).alias("p25"),
-        q(v, 0.5).alias("p50"),
-        q(v, 0.75).alias("p75"),
-        F.max(v).alias("max"),
-    )
+    quartiles = [0.25, 0.5, 0.75]
+    sketch = [] if exact else [F.percentile_approx(v, quartiles, 100_000).alias("q")]
+    out = stacked.groupBy("column").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"), *sketch)
+    if exact:
+        out = out.join(grouped_quantiles(stacked, "column", "v", quartiles).select("column", "q"), "column", "left")
+    return out.select("column", "count", "mean", "std", "min", *[F.col("q")[i].alias(f"p{p * 100:.0f}") for i, p in enumerate(quartiles)], "max")

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
-from operator import or_
+from operator import add, or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -64,6 +64,54 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], exact: bool = Tru
     return out
 
 
+#: Tables with one row per group are broadcast up to this many rows; beyond it they are joined by a shuffle.
+BROADCAST_GROUPS = 10_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_GROUPS) -> DataFrame:
+    """``df`` as a broadcast table if it has at most ``limit`` rows, else unchanged."""
+    rows = df.limit(limit + 1).collect()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) <= limit else df
+
+
+def grouped_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
+    """Exact, linearly interpolated quantiles per group: (``group``, ``n`` non-null values, ``q`` array).
+
+    No task or buffer holds a group's values. A sketch per group gives cut points just below and above
+    each quantile, rows are counted between the cuts, and only values of the ranges that hold a needed
+    rank (about 1 in ``accuracy / 4`` rows) are ranked. Wrong cuts would cost time, never exactness. A null
+    group is a group of its own; groups without any value are absent; NaN counts as the largest value.
+    """
+    rows = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    near = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-2 / accuracy, 2 / accuracy)})
+    # Values equal to a cut get a range of their own, so frequent values never widen another one.
+    part = reduce(add, [(F.col("v") > F.col("cuts")[i]).cast("int") + (F.col("v") >= F.col("cuts")[i]).cast("int") for i in range(len(near))])
+
+    def per_group(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, F.col("g").eqNullSafe(F.col("key"))).drop("key")
+
+    cuts = small_side(rows.groupBy(F.col("g").alias("key")).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", near, accuracy).alias("cuts")))
+    counts = per_group(rows, cuts).groupBy("g", part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
+    counts = counts.withColumn("start", F.sum("size").over(Window.partitionBy("g").orderBy("part")) - F.col("size"))
+
+    exact = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = [rounded(x) for x in exact for rounded in (F.floor, F.ceil)]
+    holds = reduce(or_, [(r >= F.col("start")) & (r < F.col("start") + F.col("size")) for r in ranks])
+    wanted = small_side(per_group(counts, cuts).where(holds).groupBy(F.col("g").alias("key"), "n", "cuts").agg(
+        F.map_from_entries(F.collect_list(F.struct("part", "start"))).alias("starts")))
+
+    few = per_group(rows, wanted).select("g", "n", "v", part.alias("part"), F.try_element_at("starts", part).alias("start"))
+    few = few.where(F.col("start").isNotNull()).groupBy("g", "n", "part", "start", "v").agg(F.count(F.lit(1)).alias("size"))
+    few = few.withColumn("end", F.col("start") + F.sum("size").over(Window.partitionBy("g", "part").orderBy("v")))
+    at = [F.max(F.when((r >= F.col("end") - F.col("size")) & (r < F.col("end")), F.col("v"))).alias(f"r{i}") for i, r in enumerate(ranks)]
+    q = []
+    for i, x in enumerate(exact):
+        lo, hi = F.col(f"r{2 * i}"), F.col(f"r{2 * i + 1}")
+        q.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * (x - F.floor(x))))
+    return few.groupBy("g", "n").agg(*at).select(F.col("g").alias(group), "n", F.array(*q).alias("q"))
+
+
 def tukey_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[float, float]:
     """Inclusive Tukey fences Q1 - k IQR and Q3 + k IQR."""
     q1, q3 = quantiles(df, col, [0.25, 0.75])
@@ -96,22 +144,21 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Per group: n, quartiles, whiskers (furthest values within 1.5 IQR) and the outlier count."""
-    v = F.col(value).cast("double")
-    q = df.groupBy(group).agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("q"),
-    ).select(group, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    q = q.withColumn("lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    )
-    j = df.select(group, v.alias("_v")).join(q.select(group, "lo_f", "hi_f"), group)
-    w = j.groupBy(group).agg(
-        F.min(F.when(F.col("_v") >= F.col("lo_f"), F.col("_v"))).alias("low_whisker"),
-        F.max(F.when(F.col("_v") <= F.col("hi_f"), F.col("_v"))).alias("high_whisker"),
-        F.count_if((F.col("_v") < F.col("lo_f")) | (F.col("_v") > F.col("hi_f"))).cast("long").alias("n_outliers"),
-    )
-    return q.join(w, group).select(group, "n", "q1", "median", "q3", "low_whisker", "high_whisker", "n_outliers")
+    """Per group: n, quartiles, whiskers (furthest values within 1.5 IQR) and the outlier count.
+
+    Null values count in n alone; a group without any other value has null statistics and no outliers.
+    """
+    rows = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+    q = grouped_quantiles(rows, "g", "v", [0.25, 0.5, 0.75]).select(
+        F.col("g").alias("key"), F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    fence = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - fence, F.col("q3") + fence
+    return rows.join(small_side(q), F.col("g").eqNullSafe(F.col("key")), "left").groupBy("g", "q1", "median", "q3").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(F.col("v") >= low, F.col("v"))).alias("low_whisker"),
+        F.max(F.when(F.col("v") <= high, F.col("v"))).alias("high_whisker"),
+        F.count_if((F.col("v") < low) | (F.col("v") > high)).alias("n_outliers"),
+    ).select(F.col("g").alias(group), "n", "q1", "median", "q3", "low_whisker", "high_whisker", "n_outliers")
 
 
 def pearson_pairs(df: DataFrame, columns: Sequence[str], ordered: bool = True) -> DataFrame:

@@ -123,5 +123,29 @@ def test_exact_quantiles_match_numpy(spark):
     assert quantiles(df.limit(0), "v", [0.5]) == [None]
 
 
+def test_grouped_quantiles_match_numpy(spark, monkeypatch):
+    from quarry.operators import stats
+
+    rng = np.random.default_rng(12)
+    # made-up groups: continuous, heavy ties, one value, a null key, and one with nulls only
+    groups = {
+        "wide": rng.lognormal(3, 1.5, 4000), "ties": rng.integers(0, 4, 3000).astype(float), "one": np.array([7.5]),
+        None: rng.normal(0, 1, 501), "none": np.array([]),
+    }
+    rows = [(g, float(v)) for g, x in groups.items() for v in x] + [("none", None), ("wide", None)]
+    df = spark.createDataFrame(rows, "grp string, val double").repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    for accuracy, limit in ((10_000, 10_000), (20, 10_000), (50, 2)):
+        monkeypatch.setattr(stats.small_side, "__defaults__", (limit,))
+        got = {r.grp: r for r in stats.grouped_quantiles(df, "grp", "val", probs, accuracy).collect()}
+        assert set(got) == {"wide", "ties", "one", None}
+        for g, r in got.items():
+            assert r.n == len(groups[g])
+            assert np.allclose(r.q, np.percentile(groups[g], [p * 100 for p in probs]), rtol=1e-12, atol=1e-12)
+    box = {r.grp: r for r in stats.box_stats(df, "grp", "val").collect()}
+    assert (box["none"].n, box["none"].median, box["none"].n_outliers) == (1, None, 0) and box["wide"].n == 4001
+    assert stats.grouped_quantiles(df.limit(0), "grp", "val", [0.5]).count() == 0
+
+
 def test_listing_density_matches_sql(spark):
     assert_frame_matches_sql(L.listing_kernel_density(spark, SF), L.LISTING_KERNEL_DENSITY_SQL)

@@ -68,12 +68,20 @@ def standard_columns(fit: DataFrame, cols: Sequence[str], suffix: str = "_z") ->
     return out
 
 
+def mode_values(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
+    """Most frequent non-null value of each column, null where it has none; ties go to the smallest.
+
+    All columns are counted in one pass, whose shuffle carries one row per distinct value and task.
+    """
+    names = [f"c{i}" for i in range(len(cols))]
+    plain = df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(cols, names)])
+    counts = plain.groupingSets([[n] for n in names], *names).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.grouping(n).alias(f"{n}_left_out") for n in names])
+    own = lambda n: (F.col(f"{n}_left_out") == 0) & F.col(n).isNotNull()
+    row = counts.agg(*[F.min_by(n, F.when(own(n), F.struct(-F.col("rows"), F.col(n)))).alias(n) for n in names]).first()
+    return {c: row[n] for c, n in zip(cols, names)}
+
+
 def mode_value(df: DataFrame, col: str):
-    """Most frequent non-null value; ties go to the smallest."""
-    r = (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.min_by(F.col(col), F.struct(-F.col("n"), F.col(col))).alias("m"))
-        .first()
-    )
-    return r.m if r else None
+    """Most frequent non-null value of one column; ties go to the smallest."""
+    return mode_values(df, [col])[col]

@@ -147,5 +147,15 @@ def test_grouped_quantiles_match_numpy(spark, monkeypatch):
     assert stats.grouped_quantiles(df.limit(0), "grp", "val", [0.5]).count() == 0
 
 
+def test_most_frequent_values_of_several_columns(spark):
+    from quarry.operators.encode import mode_values
+
+    # made-up rows: a tie, numbers whose text order differs, and a column without values
+    rows = [("b", 10, None), ("b", 9, None), ("a", 10, None), ("a", 9, None), (None, None, None), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "s string, `n.o` int, empty double")
+    assert mode_values(df, ["s", "n.o", "empty"]) == {"s": "a", "n.o": 9, "empty": None}
+    assert mode_values(df.limit(0), ["s", "empty"]) == {"s": None, "empty": None}
+
+
 def test_listing_density_matches_sql(spark):
     assert_frame_matches_sql(L.listing_kernel_density(spark, SF), L.LISTING_KERNEL_DENSITY_SQL)

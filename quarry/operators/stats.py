@@ -293,6 +293,47 @@ def pooled_ttest(df: DataFrame, value: str, group: str, alpha: float = 0.05) ->
     )
 
 
+def chi_square_tail(x: float, dof: int) -> float:
+    """Probability that a chi-square variable with ``dof`` degrees of freedom is ``x`` or more."""
+    if dof <= 0 or x <= 0:
+        return 1.0
+    half = x / 2
+    first = dof % 2 / 2
+    series = sum(math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in (first + i for i in range(dof // 2)))
+    return min(1.0, series + (math.erfc(math.sqrt(half)) if first else 0.0))
+
+
+def independence_tests(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """Chi-square test of each categorical column against ``label``, and the strength of the association.
+
+    One row per column over the rows where both are present: ``n``, the column's ``levels``, ``chi_square``,
+    ``dof``, ``p_value`` and Cramer's V (0: independent, 1: one tells the other). All columns are counted in one
+    pass, and everything else follows from these counts. Where either side has a single value there is nothing
+    to test: the statistic is 0, the p value 1 and V null.
+    """
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns]
+    both = df.select(F.col(f"`{label}`").alias("label"), F.explode(F.array(*pairs)).alias("s")).select("label", "s.column", "s.value").dropna()
+    cells = both.groupBy("column", "value", "label").agg(F.count(F.lit(1)).alias("seen"))
+    by_value = cells.groupBy("column", "value").agg(F.sum("seen").alias("of_value"))
+    by_label = cells.groupBy("column", "label").agg(F.sum("seen").alias("of_label"))
+    share = F.col("seen") / F.col("of_value") * (F.col("seen") / F.col("of_label"))
+    sizes = by_value.groupBy("column").agg(F.count(F.lit(1)).alias("levels"), F.sum("of_value").alias("n"))
+    classes = by_label.groupBy("column").agg(F.count(F.lit(1)).alias("classes"))
+    fit = cells.join(by_value, ["column", "value"]).join(by_label, ["column", "label"]).groupBy("column").agg(F.sum(share).alias("fit"))
+    found = {r["column"]: r for r in fit.join(sizes, "column").join(classes, "column").collect()}
+    out = []
+    for c in columns:
+        if c not in found:
+            out.append((c, 0, 0, 0.0, 0, 1.0, None))
+            continue
+        r = found[c]
+        dof, narrow = (r.levels - 1) * (r.classes - 1), min(r.levels, r.classes) - 1
+        chi = max(0.0, r.n * (r.fit - 1)) if dof else 0.0
+        out.append((c, r.n, r.levels, chi, dof, chi_square_tail(chi, dof), math.sqrt(chi / (r.n * narrow)) if narrow else None))
+    return df.sparkSession.createDataFrame(
+        out, "column string, n bigint, levels bigint, chi_square double, dof bigint, p_value double, cramers_v double")
+
+
 def gaussian_kde_grid(df: DataFrame, value: str, group: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density per group on ``points`` equally spaced values from the group's min to max.
 

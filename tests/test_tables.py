@@ -157,5 +157,25 @@ def test_most_frequent_values_of_several_columns(spark):
     assert mode_values(df.limit(0), ["s", "empty"]) == {"s": None, "empty": None}
 
 
+def test_click_association_matches_sql(spark):
+    assert_frame_matches_sql(A.ad_click_association(spark, SF).drop("p_value"), A.AD_CLICK_ASSOCIATION_SQL)
+
+
+def test_independence_of_made_up_columns(spark):
+    from quarry.operators.stats import chi_square_tail, independence_tests
+
+    # Tabled 5% and 0.1% points of the chi-square distribution.
+    for x, dof, p in ((3.841459, 1, 0.05), (5.991465, 2, 0.05), (7.814728, 3, 0.05), (18.307038, 10, 0.05), (20.515006, 5, 0.001)):
+        assert math.isclose(chi_square_tail(x, dof), p, rel_tol=1e-5)
+    # made-up rows: one column repeats the label, one is independent of it, one is constant, one empty
+    rows = [(y, f"v{y}", str(i % 2), "k", None) for y in range(3) for i in range(10)] + [(None, "v0", "0", "k", None), (1, None, None, None, None)]
+    df = spark.createDataFrame(rows, "y int, same string, free string, `a.b` string, empty string")
+    got = {r["column"]: r for r in independence_tests(df, ["same", "free", "a.b", "empty"], "y").collect()}
+    assert math.isclose(got["same"].cramers_v, 1.0) and got["same"].dof == 4 and got["same"].p_value < 1e-9
+    assert got["free"].n == 30 and got["free"].chi_square < 1e-9 and got["free"].p_value > 0.999
+    assert (got["a.b"].levels, got["a.b"].dof, got["a.b"].p_value, got["a.b"].cramers_v) == (1, 0, 1.0, None)
+    assert (got["empty"].n, got["empty"].levels, got["empty"].p_value) == (0, 0, 1.0)
+
+
 def test_listing_density_matches_sql(spark):
     assert_frame_matches_sql(L.listing_kernel_density(spark, SF), L.LISTING_KERNEL_DENSITY_SQL)

@@ -265,15 +265,25 @@ def examples(pages: list[list[Block]], seed: int = 42) -> list[tuple[np.ndarray,
     return out
 
 
+def sample_pages(pages: DataFrame, html_col: str, key_col: str, sample: int, longest: int, seed: int) -> list[str]:
+    """The markup of at most ``sample`` pages of up to ``longest`` characters, those with the lowest hashes of key and seed.
+
+    Hashes alone decide, and only markup of the chosen pages leaves its task. Rows that share a key give one page.
+    """
+    hashed = pages.where(F.length(html_col) <= longest).select(F.xxhash64(F.lit(seed), key_col).alias("h"), F.col(html_col).alias("html"))
+    chosen = hashed.select("h").distinct().orderBy("h").limit(sample)
+    rows = hashed.join(F.broadcast(chosen), "h").groupBy("h").agg(F.min("html").alias("html")).collect()
+    return [r["html"] for r in sorted(rows, key=lambda r: r["h"])]
+
+
 def train(pages: DataFrame, html_col: str = "html", key_col: str = "page_id", sample: int = 800, longest: int = 100_000, epochs: int = 12, seed: int = 42) -> Labeller:
     """Fit the labeller on at most ``sample`` pages, picked by hash among those of up to ``longest`` characters.
 
     Without any page whose markup names its article, a made-up one is learned from.
     """
-    picked = pages.where(F.length(html_col) <= longest).select(F.xxhash64(F.lit(seed), key_col).alias("h"), F.col(html_col).alias("html"))
-    rows = picked.orderBy("h", "html").limit(sample).collect()
+    picked = sample_pages(pages, html_col, key_col, sample, longest, seed)
     plain = [(("html", "body", "nav", "li"), "Home"), (("html", "body", "article", "p"), "Some words."), (("html", "body", "footer"), "Imprint")]
-    known = examples([b for r in rows if (b := text_blocks(r["html"]))], seed) or examples([plain] * 64, seed)
+    known = examples([b for html in picked if (b := text_blocks(html))], seed) or examples([plain] * 64, seed)
     random, model = np.random.default_rng(seed), Labeller(seed)
     first = {k: np.zeros_like(w) for k, w in model.weights.items()}
     second = {k: np.zeros_like(w) for k, w in model.weights.items()}

@@ -277,6 +277,17 @@ def test_far_containers_describe_a_block():
     assert (html_blocks.describe(blocks)[1] != html_blocks.describe(other)[1]).any()
 
 
+def test_training_pages_are_few_and_repeatable(spark):
+    # made-up pages: many copies of one, a key with two texts, a long page, and null markup
+    rows = [(k, f"<p>{k}") for k in range(40)] + [(7, "<p>7")] * 200 + [(8, "<p>80"), (100, "<p>" + "x" * 50), (101, None), (None, "<p>no key")]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    pick = lambda df, n: html_blocks.sample_pages(df, "html", "page_id", n, 20, 42)
+    every = pick(pages, 100)
+    assert sorted(every) == sorted([*[f"<p>{k}" for k in range(40)], "<p>no key"])
+    assert pick(pages.repartition(9), 10) == every[:10]
+    assert pick(pages.limit(0), 10) == []
+
+
 def test_article_pages_end_to_end(spark):
     r = random.Random(7)
     text = lambda n: " ".join(r.choices(WORDS, k=n)).capitalize() + "."

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from quarry.llm.words import ALNUM, ragged, slices, split_words
+from quarry.session import write_segments
 
 #: Words of benchmark windows sent to the segments at once; more are searched in further blocks.
 BLOCK_WORDS = 1_000_000
@@ -64,7 +65,7 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
                 )
 
     thin = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    thin.mapInArrow(segments, schema).write.mode("overwrite").parquet(path)
+    write_segments(thin.mapInArrow(segments, schema), path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import re
@@ -9,15 +10,17 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    credentials, decontaminate, fertility, html_blocks, identifiers, mixing, quality, revisits, simhash, url_filter,
+    credentials, decontaminate, fertility, html_blocks, identifiers, mixing, quality, revisits, simhash,
+    url_filter,
 )
 from quarry.llm.components import connected_components
-from quarry.session import job_dir
+from quarry.session import SEGMENT_ROWS, job_dir
 
 DOCS = "doc_id long, text string, lang string, source string, copies string"
 WORDS = [a + b for a in "ka lo mi nu ré so".split() for b in "ta vi ren Dol mar ßen".split()]
@@ -36,6 +39,16 @@ def docs(spark):
     return spark.createDataFrame(made_docs(), DOCS).repartition(3)
 
 
+@pytest.mark.parametrize("operator", [decontaminate])
+def test_index_is_read_a_few_segments_at_a_time(spark, docs, monkeypatch, operator):
+    monkeypatch.setattr(operator, "SEGMENT_BYTES", 300)
+    path = job_dir(spark, "small-segments", fresh=True)
+    index = operator.build_index(docs.coalesce(1), path)
+    groups = [pq.ParquetFile(f).metadata for f in glob.glob(os.path.join(path, "*.parquet"))]
+    rows = [m.row_group(n).num_rows for m in groups for n in range(m.num_row_groups)]
+    assert sum(rows) == index.count() > 2 * SEGMENT_ROWS and max(rows) <= SEGMENT_ROWS
+
+
 def lowered(text):
     return (text or "").encode().lower().decode()
 

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from quarry.llm.units import split_units
 from quarry.llm.words import ragged, slices
+from quarry.session import write_segments
 
 #: Parts into which pairs are dealt by the low bits of the second side's id.
 RADIX = 64
@@ -172,7 +173,7 @@ def write_runs(
                 yield _align_slice(aligner, part, digest, schema.fieldNames())
 
     thin = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    thin.mapInArrow(run, schema).write.mode("overwrite").parquet(path)
+    write_segments(thin.mapInArrow(run, schema), path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 

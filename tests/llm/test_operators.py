@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    credentials, decontaminate, fertility, html_blocks, identifiers, mixing, quality, revisits, simhash,
+    credentials, decontaminate, fertility, html_blocks, identifiers, mixing, quality, ranked_search, revisits, simhash,
     url_filter,
 )
 from quarry.llm.components import connected_components
@@ -39,7 +39,7 @@ def docs(spark):
     return spark.createDataFrame(made_docs(), DOCS).repartition(3)
 
 
-@pytest.mark.parametrize("operator", [decontaminate])
+@pytest.mark.parametrize("operator", [decontaminate, ranked_search])
 def test_index_is_read_a_few_segments_at_a_time(spark, docs, monkeypatch, operator):
     monkeypatch.setattr(operator, "SEGMENT_BYTES", 300)
     path = job_dir(spark, "small-segments", fresh=True)

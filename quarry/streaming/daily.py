@@ -20,13 +20,11 @@ WEATHER_KEYS = ["geohash", "day"]
 REVIEW_KEYS = ["appId", "day"]
 
 
-def _stream(spark: SparkSession, folder: str, file_glob: str, like: DataFrame, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(like.schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def _stream(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int) -> DataFrame:
+    """The Parquet data that ``file_glob`` names in ``folder`` as a stream: files, or tables stored as folders of files."""
+    # A stream's plain path must be a folder. Braces make a pattern of it, which may also match a single file.
+    path = os.path.join(folder, f"{{{file_glob}}}")
+    return spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def weather_cell_daily_updates(readings: DataFrame) -> DataFrame:
@@ -55,9 +53,8 @@ def finish_weather(table: DataFrame) -> DataFrame:
 
 def run_weather_cell_daily(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Run the weather stream over every available file and return the upserted table."""
-    like = spark.read.parquet(os.path.join(folder, file_glob)) if "*" not in file_glob else spark.read.parquet(folder)
     q = (
-        weather_cell_daily_updates(_stream(spark, folder, file_glob, like, files_per_batch))
+        weather_cell_daily_updates(_stream(spark, folder, file_glob, files_per_batch))
         .writeStream.outputMode("update")
         .foreachBatch(batch_writer(out_dir))
         .option("checkpointLocation", checkpoint_dir)
@@ -104,9 +101,8 @@ def review_daily_updates(reviews: DataFrame) -> DataFrame:
 
 def run_review_daily(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Run the review stream over every available file and return the upserted table."""
-    like = spark.read.parquet(os.path.join(folder, file_glob)) if "*" not in file_glob else spark.read.parquet(folder)
     q = (
-        review_daily_updates(_stream(spark, folder, file_glob, like, files_per_batch))
+        review_daily_updates(_stream(spark, folder, file_glob, files_per_batch))
         .writeStream.outputMode("update")
         .foreachBatch(batch_writer(out_dir))
         .option("checkpointLocation", checkpoint_dir)

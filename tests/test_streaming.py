@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,17 @@ def test_review_stream_matches_batch(spark):
     assert_frame_matches_sql(D.review_app_daily_stream(spark, SF), D.REVIEW_APP_DAILY_STREAM_SQL)
 
 
+@pytest.mark.parametrize("table,job,key", [
+    ("app_reviews", D.review_app_daily_stream, "n"),
+])
+def test_stream_of_a_table_stored_as_a_folder(spark, tmp_path, table, job, key):
+    rows = spark.read.parquet(os.path.join(SF, f"{table}.parquet")).limit(300)
+    rows.repartition(2).write.parquet(str(tmp_path / f"{table}.parquet"))
+    ids = ["station_id", "observed_at"] if table == "weather" else ["reviewId"]
+    stored = spark.read.parquet(str(tmp_path / f"{table}.parquet"))
+    assert job(spark, str(tmp_path)).agg(F.sum(key)).first()[0] == stored.select(ids).distinct().count()
+
+
 def test_weather_stream_restart_counts_once(spark, tmp_path):
     w = spark.read.parquet(os.path.join(SF, "weather.parquet"))
     # split the table into arrival-ordered files, then stream them in two runs

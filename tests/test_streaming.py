@@ -18,7 +18,7 @@ def test_review_stream_matches_batch(spark):
 
 
 @pytest.mark.parametrize("table,job,key", [
-    ("app_reviews", D.review_app_daily_stream, "n"),
+    ("weather", D.weather_cell_daily_stream, "n_readings"), ("app_reviews", D.review_app_daily_stream, "n"),
 ])
 def test_stream_of_a_table_stored_as_a_folder(spark, tmp_path, table, job, key):
     rows = spark.read.parquet(os.path.join(SF, f"{table}.parquet")).limit(300)

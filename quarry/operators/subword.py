@@ -30,6 +30,22 @@ def word_piece_file(vocabulary: dict[str, int]) -> str:
     return tokenizer.to_str()
 
 
+#: Texts encoded at once: the tokens and vectors of a whole Arrow batch take up gigabytes.
+PORTION = 256
+
+
+def encodings(batches: Iterator[pd.Series], tokenizer: str, max_len: int, pad_id: int) -> Iterator[list]:
+    """The encodings of all texts in order, at most PORTION at a time, each cut or padded to ``max_len``."""
+    from tokenizers import Tokenizer
+
+    tok = Tokenizer.from_str(tokenizer)
+    tok.enable_truncation(max_length=max_len)
+    tok.enable_padding(length=max_len, pad_id=pad_id)
+    for texts in batches:
+        for at in range(0, len(texts), PORTION):
+            yield tok.encode_batch([t if isinstance(t, str) else "" for t in texts.iloc[at : at + PORTION]])
+
+
 ENCODED = T.StructType(
     [T.StructField("input_ids", T.ArrayType(T.IntegerType())), T.StructField("attention_mask", T.ArrayType(T.IntegerType()))]
 )
@@ -63,19 +79,13 @@ def embed_first_token(
 
     ``load_encoder`` runs once per task and returns a function from (ids, attention_mask),
     both (n, max_len) integer arrays, to (n, max_len, dim) outputs, or to those of the first token alone,
-    (n, dim). Texts are tokenised and encoded a batch at a time.
+    (n, dim). Texts are tokenised and encoded in portions of bounded size.
     """
 
     @pandas_udf(T.ArrayType(T.FloatType()))
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_str(tokenizer)
-        tok.enable_truncation(max_length=max_len)
-        tok.enable_padding(length=max_len, pad_id=pad_id)
         encoder = load_encoder()
-        for texts in batches:
-            enc = tok.encode_batch([t if isinstance(t, str) else "" for t in texts])
+        for enc in encodings(batches, tokenizer, max_len, pad_id):
             ids = np.asarray([e.ids for e in enc], dtype=np.int64).reshape(len(enc), max_len)
             mask = np.asarray([e.attention_mask for e in enc], dtype=np.int64).reshape(len(enc), max_len)
             out = np.asarray(encoder(ids, mask), dtype=np.float32)

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from quarry.operators.subword import PORTION, embed_first_token, word_piece_file
 from quarry.plans import text_encoder as TE
 from quarry.plans.reviews import reviews
 from quarry.session import read_table
@@ -41,3 +42,13 @@ def test_one_vector_per_article(spark):
     out = {r.article_id: r.embedding for r in TE.embed_corpus(spark, SF).collect()}
     assert set(out) == {r[0] for r in read_table(spark, SF, "news_articles").select("article_id").distinct().collect()}
     assert {len(v) for v in out.values()} == {64} and len({tuple(v) for v in out.values()}) > len(out) / 2
+
+
+def test_encoder_gets_texts_in_bounded_portions(spark):
+    tokenizer = word_piece_file({t: i for i, t in enumerate(["[PAD]", "[UNK]", "[CLS]", "[SEP]", "a"])})
+    texts = spark.range(1000).coalesce(1).select("id", F.repeat(F.lit("a "), (F.col("id") % 5).cast("int")).alias("text"))
+    # Its vector: the number of texts it got together, and of tokens in this one.
+    sizes = lambda: lambda ids, mask: np.stack([np.full(len(ids), len(ids)), mask.sum(axis=1)], axis=1)
+    rows = texts.select("id", embed_first_token(F.col("text"), tokenizer, sizes, 8).alias("v")).collect()
+    assert [r.v[1] for r in sorted(rows)] == [i % 5 + 2 for i in range(1000)]
+    assert max(r.v[0] for r in rows) <= PORTION

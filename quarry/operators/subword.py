@@ -1,7 +1,7 @@
 """Subword encoding and first-token embeddings with caller-supplied tokenizer and encoder, in Arrow batches.
 
 The tokenizer is the content of a ``tokenizers`` JSON file, so tasks need no access to the file itself. It
-is loaded once per task by an iterator pandas UDF; each batch is encoded at once, truncated and
+is loaded once per task by an iterator pandas UDF; texts are encoded in portions of bounded size, truncated and
 padded to a fixed length with an attention mask.
 """
 
@@ -56,13 +56,7 @@ def encode_subwords(text: Column, tokenizer: str, max_len: int = 256, pad_id: in
 
     @pandas_udf(ENCODED)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_str(tokenizer)
-        tok.enable_truncation(max_length=max_len)
-        tok.enable_padding(length=max_len, pad_id=pad_id)
-        for texts in batches:
-            enc = tok.encode_batch([t if isinstance(t, str) else "" for t in texts])
+        for enc in encodings(batches, tokenizer, max_len, pad_id):
             yield pd.DataFrame({"input_ids": [e.ids for e in enc], "attention_mask": [e.attention_mask for e in enc]})
 
     return encode(F.coalesce(text, F.lit("")))

@@ -1,7 +1,8 @@
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from quarry.operators.subword import PORTION, embed_first_token, word_piece_file
+from quarry.operators.subword import PORTION, encode_subwords, embed_first_token, encodings, word_piece_file
 from quarry.plans import text_encoder as TE
 from quarry.plans.reviews import reviews
 from quarry.session import read_table
@@ -52,3 +53,13 @@ def test_encoder_gets_texts_in_bounded_portions(spark):
     rows = texts.select("id", embed_first_token(F.col("text"), tokenizer, sizes, 8).alias("v")).collect()
     assert [r.v[1] for r in sorted(rows)] == [i % 5 + 2 for i in range(1000)]
     assert max(r.v[0] for r in rows) <= PORTION
+
+
+def test_ids_are_made_in_bounded_portions(spark):
+    tokenizer = word_piece_file({t: i for i, t in enumerate(["[PAD]", "[UNK]", "[CLS]", "[SEP]", "a"])})
+    parts = list(encodings(iter([pd.Series(["a"] * 1000), pd.Series([None, "a a"])]), tokenizer, 5, 0))
+    assert max(map(len, parts)) <= PORTION and sum(map(len, parts)) == 1002
+    assert [e.ids for e in parts[-1]] == [[2, 3, 0, 0, 0], [2, 4, 4, 3, 0]]
+    texts = spark.range(1000).coalesce(1).select("id", F.repeat(F.lit("a "), (F.col("id") % 4).cast("int")).alias("text"))
+    rows = texts.select("id", encode_subwords(F.col("text"), tokenizer, 5).alias("e")).collect()
+    assert [sum(r.e.attention_mask) for r in sorted(rows)] == [i % 4 + 2 for i in range(1000)]

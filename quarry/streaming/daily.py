@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from quarry.session import job_dir
 from quarry.streaming.upsert import batch_writer, read_upserted, run_to_completion
 
+#: Size of the files that one micro-batch takes. Every batch opens and saves all partitions of the state, so small files share one.
+BATCH_BYTES = 256 << 20
 WEATHER_KEYS = ["geohash", "day"]
 REVIEW_KEYS = ["appId", "day"]
 
 
-def _stream(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, file_glob: str, batch_bytes: int) -> DataFrame:
     """The Parquet data that ``file_glob`` names in ``folder`` as a stream: files, or tables stored as folders of files."""
     # A stream's plain path must be a folder. Braces make a pattern of it, which may also match a single file.
     path = os.path.join(folder, f"{{{file_glob}}}")
-    return spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def weather_cell_daily_updates(readings: DataFrame) -> DataFrame:
@@ -51,10 +53,10 @@ def finish_weather(table: DataFrame) -> DataFrame:
     )
 
 
-def run_weather_cell_daily(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_weather_cell_daily(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Run the weather stream over every available file and return the upserted table."""
     q = (
-        weather_cell_daily_updates(_stream(spark, folder, file_glob, files_per_batch))
+        weather_cell_daily_updates(_stream(spark, folder, file_glob, batch_bytes))
         .writeStream.outputMode("update")
         .foreachBatch(batch_writer(out_dir))
         .option("checkpointLocation", checkpoint_dir)
@@ -99,10 +101,10 @@ def review_daily_updates(reviews: DataFrame) -> DataFrame:
     )
 
 
-def run_review_daily(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_review_daily(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Run the review stream over every available file and return the upserted table."""
     q = (
-        review_daily_updates(_stream(spark, folder, file_glob, files_per_batch))
+        review_daily_updates(_stream(spark, folder, file_glob, batch_bytes))
         .writeStream.outputMode("update")
         .foreachBatch(batch_writer(out_dir))
         .option("checkpointLocation", checkpoint_dir)

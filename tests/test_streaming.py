@@ -28,6 +28,18 @@ def test_stream_of_a_table_stored_as_a_folder(spark, tmp_path, table, job, key):
     assert job(spark, str(tmp_path)).agg(F.sum(key)).first()[0] == stored.select(ids).distinct().count()
 
 
+def test_small_files_share_a_batch_and_large_ones_do_not(spark, tmp_path):
+    rows = spark.read.parquet(os.path.join(SF, "weather.parquet")).limit(300)
+    rows.repartition(4).write.parquet(str(tmp_path / "weather.parquet"))
+    run = lambda name, **size: D.run_weather_cell_daily(
+        spark, str(tmp_path), "weather.parquet", str(tmp_path / name), str(tmp_path / f"{name}_state"), **size
+    )
+    together, apart = run("together"), run("apart", batch_bytes=1)
+    assert [len(list((tmp_path / name).glob("batch_id=*"))) for name in ("together", "apart")] == [1, 4]
+    counts = lambda table: {(r.geohash, r.day): r.n_readings for r in table.collect()}
+    assert counts(together) == counts(apart)
+
+
 def test_weather_stream_restart_counts_once(spark, tmp_path):
     w = spark.read.parquet(os.path.join(SF, "weather.parquet"))
     # split the table into arrival-ordered files, then stream them in two runs
@@ -44,13 +56,13 @@ def test_weather_stream_restart_counts_once(spark, tmp_path):
     for p, f in files:
         if p <= 3:
             os.link(f, src / f"{p:02d}_{f.name}")
-    first = D.run_weather_cell_daily(spark, str(src), "*.parquet", out, ck)
+    first = D.run_weather_cell_daily(spark, str(src), "*.parquet", out, ck, batch_bytes=1)
     assert first.agg(F.sum("n_readings")).first()[0] > 0
     for p, f in files:
         if p > 3:
             os.link(f, src / f"{p:02d}_{f.name}")
-    final = D.run_weather_cell_daily(spark, str(src), "*.parquet", out, ck)
-    again = D.run_weather_cell_daily(spark, str(src), "*.parquet", out, ck)
+    final = D.run_weather_cell_daily(spark, str(src), "*.parquet", out, ck, batch_bytes=1)
+    again = D.run_weather_cell_daily(spark, str(src), "*.parquet", out, ck, batch_bytes=1)
     exact = w.dropDuplicates(["station_id", "observed_at"]).groupBy("geohash", F.to_date("observed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n")
     )

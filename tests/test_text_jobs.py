@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.text import message_clean_sql, social_clean_sql
+from quarry.operators.textvec import bigram_terms, term_counts
 from quarry.plans import comments as CM
 from quarry.plans import reviews as RV
 
@@ -58,3 +59,16 @@ def test_versions_are_ordered_by_number(spark):
     table = spark.createDataFrame(rows, "reviewId string, appId string, reviewCreatedVersion string, score long")
     got = {r.version: (r.previous_version, r.score_change) for r in RV.version_scores(table).collect()}
     assert got == {v: (order[n - 1], 1.0) if n else (None, None) for n, v in enumerate(order)}
+
+
+def test_terms_are_counted_without_a_table_of_all_terms(spark):
+    docs = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, None), (4, ["a"])], "id int, words array<string>")
+    counts = term_counts(docs, "id", F.col("words"))
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2), (4, "a", 1)]
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bigrams_compute_the_tokens_once(spark):
+    pairs = spark.createDataFrame([("a b c",), ("a",)], "text string").select(bigram_terms(F.split("text", " ")).alias("terms"))
+    assert [r["terms"] for r in pairs.collect()] == [["a", "b", "c", "a b", "b c"], ["a"]]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

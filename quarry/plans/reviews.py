@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import TOKEN_2PLUS, duck_str, message_clean_duck, message_clean_sql, sql_str
 from quarry.operators.dedup import one_per_key
 from quarry.operators.profile import string_summary
+from quarry.operators.textvec import term_counts
 from quarry.operators.windows import share_within_group
 from quarry.session import read_table
 
@@ -94,11 +95,7 @@ def review_count_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Term counts per review over the whole corpus vocabulary (runs of two or more word characters)."""
     rv = reviews(spark, base_dir).where(F.col("content").isNotNull())
     toks = F.expr(f"regexp_extract_all(lower(content), {sql_str('(' + TOKEN_2PLUS + ')')}, 1)")
-    return (
-        rv.select("reviewId", F.explode(toks).alias("term"))
-        .groupBy("reviewId", "term")
-        .agg(F.count(F.lit(1)).cast("int").alias("count"))
-    )
+    return term_counts(rv, "reviewId", toks).select(F.col("doc").alias("reviewId"), "term", F.col("tf").cast("int").alias("count"))
 
 
 REVIEW_COUNT_VECTORS_SQL = f"""
